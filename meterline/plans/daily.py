@@ -208,3 +208,75 @@ def backfill_daily_report(
         .partitionBy("day")
         .parquet(report_path)
     )
+
+
+# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+
+
+def _report_columns_sql(*cols: str, where: str = "TRUE") -> str:
+    return f"SELECT home_id, day, {', '.join(cols)} FROM ({DAILY_REPORT_SQL}) WHERE {where}"
+
+
+_FULL_DAY = "maxEtot IS NOT NULL"
+DAILY_AVG_TH1_SQL = _report_columns_sql("avgTh1", where=_FULL_DAY)
+DAILY_AVG_TH2_SQL = _report_columns_sql("avgTh2", where=_FULL_DAY)
+DAILY_SUM_HVAC1_SQL = _report_columns_sql("sumHvac1", where=_FULL_DAY)
+DAILY_SUM_HVAC2_SQL = _report_columns_sql("sumHvac2", where=_FULL_DAY)
+DAILY_SUM_MIAC1_SQL = _report_columns_sql("sumMiac1", where=_FULL_DAY)
+DAILY_SUM_MIAC2_SQL = _report_columns_sql("sumMiac2", where=_FULL_DAY)
+DAILY_MAX_ETOT_SQL = _report_columns_sql("maxEtot", where=_FULL_DAY)
+DAILY_SUM_MOV1_SQL = _report_columns_sql("sumMov1", where=_FULL_DAY)
+DAILY_MAX_WTOT_SQL = _report_columns_sql("maxWtot", where=_FULL_DAY)
+DAILY_SUM_W1_SQL = _report_columns_sql("sumW1", where="sumW1 IS NOT NULL")
+DELTA_ETOT_SQL = _report_columns_sql("diffMaxEtot", where=_FULL_DAY)
+DELTA_WTOT_SQL = _report_columns_sql("diffMaxWtot", where=_FULL_DAY)
+RESIDUAL_ENERGY_SQL = _report_columns_sql("aggDayEtot_Hvac_Miac", where=_FULL_DAY)
+RESIDUAL_WATER_SQL = _report_columns_sql("aggDiffWto_DayW1", where="aggDiffWto_DayW1 IS NOT NULL")
+DAILY_REPORT_BACKFILL_SQL = _report_columns_sql(
+    "avgTh1, avgTh2, sumHvac1, sumHvac2, sumMiac1, sumMiac2, maxEtot, sumMov1, sumW1, maxWtot, "
+    "diffMaxEtot, diffMaxWtot, aggDiffWto_DayW1, aggDayEtot_Hvac_Miac",
+    where="day BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'",
+)
+
+# The four appliance sums stacked, one row per home, day and metric.
+APPLIANCE_UNION_SQL = f"""
+SELECT home_id, day, metric, value FROM ({DAILY_REPORT_SQL})
+UNPIVOT (value FOR metric IN (sumHvac1, sumHvac2, sumMiac1, sumMiac2))
+"""
+
+# Running appliance total in the order sumHvac1, sumHvac2, sumMiac1, sumMiac2.
+APPLIANCE_RUNNING_SUM_SQL = f"""
+SELECT home_id, day, metric,
+       sum(value) OVER (PARTITION BY home_id, day ORDER BY
+           CASE metric WHEN 'sumHvac1' THEN 1 WHEN 'sumHvac2' THEN 2 WHEN 'sumMiac1' THEN 3 ELSE 4 END
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sum
+FROM ({APPLIANCE_UNION_SQL})
+"""
+
+# Running sums against the latest even-day meter delta on or before the day.
+RESIDUAL_ASOF_SQL = f"""
+WITH rs AS ({APPLIANCE_RUNNING_SUM_SQL}),
+     dl AS (SELECT home_id, day, diffMaxEtot FROM ({DAILY_REPORT_SQL})
+            WHERE maxEtot IS NOT NULL AND dayofyear(day) % 2 = 0),
+     j AS (SELECT rs.*, dl.diffMaxEtot AS latest
+           FROM rs ASOF LEFT JOIN dl ON rs.home_id = dl.home_id AND rs.day >= dl.day)
+SELECT home_id, day, metric, coalesce(latest - running_sum, running_sum) AS value FROM j
+"""
+
+# Admitted rows kept by a per-home one-day watermark, summed per day.
+WATERMARK_DROP_W1_SQL = """
+WITH g AS (
+    SELECT home_id, seq, timeday, w1,
+           lag(timeday) OVER (PARTITION BY home_id ORDER BY seq) - timeday AS gap
+    FROM (SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday, w1 FROM readings)
+), a AS (
+    SELECT *, max(timeday) OVER (PARTITION BY home_id ORDER BY seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi
+    FROM g WHERE gap <= 172800
+)
+SELECT home_id, DATE '1970-01-01' + CAST(floor(timeday / 86400) AS INTEGER) AS day,
+       CAST(sum(CAST(coalesce(w1, 0) AS DECIMAL(24, 6))) AS DOUBLE) AS sumW1
+FROM a
+WHERE hi IS NULL OR (floor(timeday / 86400) + 1) * 86400 > hi - 86400
+GROUP BY 1, 2
+"""

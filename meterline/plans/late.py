@@ -47,3 +47,32 @@ def raw_w1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_time_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = read_table(spark, tables_dir, "readings").select("home_id", "seq", "timeday")
     return time_buckets(distinct_readings(readings))
+
+
+# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+
+# Distinct readings with their arrival gap in seconds.
+GAPS_SQL = """
+SELECT home_id, seq, timeday, w1,
+       lag(timeday) OVER (PARTITION BY home_id ORDER BY seq) - timeday AS gap
+FROM (SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday, w1 FROM readings)
+"""
+
+
+def _water_points_sql(predicate: str) -> str:
+    return (
+        "SELECT home_id, seq, timeday * 1000 AS timestamp, CAST(coalesce(w1, 0) AS DOUBLE) AS value "
+        f"FROM ({GAPS_SQL}) WHERE {predicate}"
+    )
+
+
+LATE_ARRIVAL_GAP_SQL = f"SELECT home_id, seq, timeday, gap FROM ({GAPS_SQL})"
+LATE_ADMIT_W1_SQL = _water_points_sql("gap <= 172800")
+LATE_TWO_DAYS_SQL = _water_points_sql("gap = 172800")
+LATE_TEN_DAYS_SQL = _water_points_sql("gap >= 604800")
+RAW_W1_SQL = LATE_ADMIT_W1_SQL
+KEY_TIME_BUCKET_SQL = """
+SELECT home_id, CAST(floor(timeday / 86400000) AS BIGINT) AS bucket, count(*) AS n_rows
+FROM (SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday FROM readings)
+GROUP BY 1, 2
+"""

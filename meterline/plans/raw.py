@@ -53,3 +53,36 @@ def raw_wtot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_full_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_readings(all_reading_columns(read_table(spark, tables_dir, "readings")))
+
+
+# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+
+# Distinct full readings with nulls read as 0.
+FULL_READINGS_SQL = """
+SELECT home_id, seq, timeday, ts,
+       coalesce(th1, 0) AS th1, coalesce(th2, 0) AS th2,
+       coalesce(hvac1, 0) AS hvac1, coalesce(hvac2, 0) AS hvac2,
+       coalesce(miac1, 0) AS miac1, coalesce(miac2, 0) AS miac2,
+       coalesce(etot, 0) AS etot, coalesce(mov1, 0) AS mov1,
+       coalesce(w1, 0) AS w1, coalesce(wtot, 0) AS wtot
+FROM (SELECT DISTINCT ON (home_id, seq) * FROM readings)
+WHERE coalesce(th1, 0) > 0
+"""
+
+
+def _raw_sql(sensor: str) -> str:
+    return (
+        f"SELECT home_id, seq, timeday * 1000 AS timestamp, CAST({sensor} AS DOUBLE) AS value "
+        f"FROM ({FULL_READINGS_SQL})"
+    )
+
+
+RAW_TH1_SQL = _raw_sql("th1")
+RAW_TH2_SQL = _raw_sql("th2")
+RAW_HVAC1_SQL = _raw_sql("hvac1")
+RAW_HVAC2_SQL = _raw_sql("hvac2")
+RAW_MIAC1_SQL = _raw_sql("miac1")
+RAW_MIAC2_SQL = _raw_sql("miac2")
+RAW_ETOT_SQL = _raw_sql("etot")
+RAW_MOV1_SQL = _raw_sql("mov1")
+RAW_WTOT_SQL = _raw_sql("wtot")
