@@ -38,13 +38,18 @@ def with_previous(
     key: str = "home_id",
     order: str = "seq",
     block_bits: int = DEFAULT_BLOCK_BITS,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key by ``order``.
 
     ``order`` must be unique within a key.  The first row of a key gets null.
+    ``summary_source`` may hold the same rows with repeated copies (equal in
+    every column) not yet removed: the per-block tails do not change, so the
+    summary can skip the de-duplication shuffle that ``df`` went through.
     """
     blocked = _with_block(df, order, block_bits)
-    tails = blocked.groupBy(key, BLOCK).agg(F.max_by(value, order).alias("_tail"))
+    source = blocked if summary_source is None else _with_block(summary_source, order, block_bits)
+    tails = source.groupBy(key, BLOCK).agg(F.max_by(value, order).alias("_tail"))
     carry = tails.select(
         key,
         BLOCK,

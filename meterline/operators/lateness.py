@@ -22,9 +22,16 @@ from meterline.schema import (
 )
 
 
-def arrival_gaps(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
-    """Add ``gap`` (seconds) to distinct readings; null on a home's first row."""
-    prev = with_previous(readings, "timeday", "_prev_timeday", block_bits=block_bits)
+def arrival_gaps(
+    readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add ``gap`` (seconds) to distinct readings; null on a home's first row.
+
+    ``stored``, when given, is the same readings before copies were removed;
+    the block summary is then computed from it directly.
+    """
+    summary = None if stored is None else stored.select("home_id", "seq", "timeday")
+    prev = with_previous(readings, "timeday", "_prev_timeday", block_bits=block_bits, summary_source=summary)
     return prev.withColumn("gap", F.col("_prev_timeday") - F.col("timeday")).drop("_prev_timeday")
 
 

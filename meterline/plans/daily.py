@@ -47,7 +47,7 @@ def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gapped_readings(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
     """Distinct readings with their arrival gap."""
-    return arrival_gaps(distinct_readings(readings), block_bits=block_bits)
+    return arrival_gaps(distinct_readings(readings), block_bits=block_bits, stored=readings)
 
 
 def daily_report(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:

@@ -20,7 +20,7 @@ GAP_INPUT = ["home_id", "seq", "timeday", "w1"]
 
 def _gapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = read_table(spark, tables_dir, "readings").select(*GAP_INPUT)
-    return arrival_gaps(distinct_readings(readings))
+    return arrival_gaps(distinct_readings(readings), stored=readings)
 
 
 def late_arrival_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ trigger size, and the state per home holds only open days.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +30,10 @@ from meterline.streaming.tracker import (
     order_batch,
 )
 
+# Sparse late rows have all-null sensor columns; pandas warns when such
+# frames are concatenated while batches are assembled, which is expected here.
+warnings.filterwarnings("ignore", message="The behavior of DataFrame concatenation", category=FutureWarning)
+
 STATE_SCHEMA = "state string"
 
 FULL_RULE = DayRule("full", 1)
@@ -85,6 +90,8 @@ def route(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     """Every new reading with its gap and the feeds it is routed to."""
     home, st, rows = _begin(key, pdfs, state)
     _finish(state, st)
+    if rows.empty:
+        return
     out = rows.assign(home_id=home)
     yield out[_columns(ROUTED_SCHEMA)].astype({name: _DTYPES[t] for name, t in _fields(ROUTED_SCHEMA)})
 
@@ -97,7 +104,8 @@ def full_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
         add_full(st, "full", rows[rows["is_full"] & counted])
     closed = close_full_days(st, "full", FULL_RULE)
     _finish(state, st)
-    yield _frame([{"home_id": home, **c} for c in closed], FULL_DAYS_SCHEMA)
+    if closed:
+        yield _frame([{"home_id": home, **c} for c in closed], FULL_DAYS_SCHEMA)
 
 
 def water_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
@@ -108,7 +116,8 @@ def water_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
         add_water(st, "water", rows[rows["admitted"] & counted])
     closed = close_water_days(st, "water", WATER_RULE)
     _finish(state, st)
-    yield _frame([{"home_id": home, **c} for c in closed], WATER_DAYS_SCHEMA)
+    if closed:
+        yield _frame([{"home_id": home, **c} for c in closed], WATER_DAYS_SCHEMA)
 
 
 def residual_water(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
@@ -142,7 +151,8 @@ def residual_water(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
         if closed("full", FULL_RULE, d) and d not in st.full_days.get("full", {}):
             water.pop(d)
     _finish(state, st)
-    yield _frame(out, RESIDUAL_SCHEMA)
+    if out:
+        yield _frame(out, RESIDUAL_SCHEMA)
 
 
 def report_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
@@ -179,4 +189,5 @@ def report_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
                 row["aggDiffWto_DayW1"] = row["diffMaxWtot"] - row["sumW1"]
         out.append(row)
     _finish(state, st)
-    yield _frame(out, REPORT_SCHEMA)
+    if out:
+        yield _frame(out, REPORT_SCHEMA)
