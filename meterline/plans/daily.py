@@ -31,7 +31,7 @@ from meterline.operators.rollup import (
 )
 from meterline.schema import REPORT_METRICS
 from meterline.sources.readings import all_reading_columns, distinct_readings
-from meterline.sources.tables import read_table
+from meterline.sources.tables import clustered, read_table
 
 REPORT_COLUMNS = ["home_id", "day", *REPORT_METRICS]
 
@@ -189,7 +189,7 @@ def daily_report_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def write_daily_report(spark: SparkSession, readings_path: str, report_path: str) -> DataFrame:
     """Compute the report from a readings path and store it partitioned by day."""
     report = daily_report(spark.read.parquet(readings_path))
-    report.write.mode("overwrite").partitionBy("day").parquet(report_path)
+    clustered(report, "day").write.mode("overwrite").partitionBy("day").parquet(report_path)
     return spark.read.parquet(report_path)
 
 
@@ -203,7 +203,8 @@ def backfill_daily_report(
     """
     rows = report_for_days(spark.read.parquet(readings_path), start, end)
     (
-        rows.write.mode("overwrite")
+        clustered(rows, "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(report_path)

@@ -19,7 +19,7 @@ from meterline.sources.logs import (
     rejected_lines,
 )
 from meterline.sources.messages import decode_messages, rejected_messages
-from meterline.sources.tables import read_table
+from meterline.sources.tables import clustered, read_table
 
 
 def event_log_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,10 +55,8 @@ def ingest_log_lines(lines: DataFrame, homes: DataFrame, readings_out: str, quar
     name, line number and reason.
     """
     entries = log_entries(lines)
-    readings = log_readings(entries, homes)
-    readings.withColumn("date", readings_partition_date()).write.mode("overwrite").partitionBy("date").parquet(
-        readings_out
-    )
+    readings = log_readings(entries, homes).withColumn("date", readings_partition_date())
+    clustered(readings, "date", "home_id").write.mode("overwrite").partitionBy("date").parquet(readings_out)
     rejected_lines(lines).unionByName(rejected_entries(entries, homes)).write.mode("overwrite").parquet(
         quarantine_out
     )
@@ -75,10 +73,8 @@ def publish_log_messages(lines: DataFrame, homes: DataFrame, messages_out: str,
 
 def decode_message_table(messages: DataFrame, readings_out: str, quarantine_out: str) -> None:
     """Decode a batch of messages into a readings table and a quarantine table."""
-    readings = decode_messages(messages)
-    readings.withColumn("date", readings_partition_date()).write.mode("overwrite").partitionBy("date").parquet(
-        readings_out
-    )
+    readings = decode_messages(messages).withColumn("date", readings_partition_date())
+    clustered(readings, "date", "home_id").write.mode("overwrite").partitionBy("date").parquet(readings_out)
     rejected_messages(messages).write.mode("overwrite").parquet(quarantine_out)
 
 

@@ -27,7 +27,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is read whole so lines keep their numbers; files are spread
     over tasks, so a single file must fit in one task's memory.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file_name"), "value"
     )
     return files.select(

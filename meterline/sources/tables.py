@@ -14,3 +14,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def clustered(df: DataFrame, partition_col: str, *more: str) -> DataFrame:
+    """Range-partition rows by the output partition column before a partitioned write.
+
+    Each task then holds a contiguous range of partition values, so it writes
+    to one or two output folders instead of all of them: the file count stays
+    near the task count instead of tasks times partitions.  Range bounds come
+    from a sample, so a large partition value is spread over several tasks.
+    """
+    return df.repartitionByRange(partition_col, *more)
