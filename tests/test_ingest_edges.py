@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from meterline.functions.timeparse import local_wall_time_to_epoch, wall_time_to_utc_seconds
