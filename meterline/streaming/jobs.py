@@ -34,6 +34,27 @@ def message_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
+def text_message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Messages from text files holding one JSON object per line.
+
+    This is the format ``log_to_message_files`` writes: the body itself
+    carries ``home_id`` and ``seq``.  Columns match the messages table, with
+    no broker id (``msg_id`` null) and the time the line was read.
+    """
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.load(folder)
+    return lines.select(
+        F.lit(None).cast("long").alias("msg_id"),
+        F.get_json_object("value", "$.home_id").try_cast("long").alias("home_id"),
+        F.get_json_object("value", "$.seq").try_cast("long").alias("seq"),
+        F.current_timestamp().alias("received_at"),
+        F.lit(False).alias("redelivered"),
+        F.col("value").alias("body"),
+    ).filter(F.col("home_id").isNotNull() & F.col("seq").isNotNull())
+
+
 def _per_home(readings: DataFrame, func, schema: str) -> DataFrame:
     cols = ["home_id", "seq", "timeday", *SENSORS]
     return (

@@ -98,3 +98,19 @@ def test_raw_points_equal_batch_publish(spark, data_root, tmp_path):
     raw = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "etot", "mov1", "w1", "wtot",
            "twoDaysLateStreamW1", "tenDaysLateStreamW1"]
     assert_same_rows(got.collect(), want.filter(want.metric.isin(raw)).collect())
+
+
+def test_log_to_messages_to_readings_round_trip(spark, data_root, tmp_path):
+    """Log lines -> message text files -> message stream -> readings equals direct ingest."""
+    tables = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(f"{tables}/log_lines.parquet")
+    homes = spark.read.parquet(f"{tables}/homes.parquet")
+    folder = str(tmp_path / "messages")
+    ingest.publish_log_messages(lines, homes, folder, str(tmp_path / "quarantine"))
+    readings_out = str(tmp_path / "readings")
+    stream = S.text_message_stream(spark, folder, 2)
+    ST.ingest_messages(stream, readings_out, str(tmp_path / "q2"), str(tmp_path / "ck")).awaitTermination()
+    got = ST.ingested_readings(spark, readings_out).drop("ts")
+    want = ingest.log_ingest_readings_job(spark, tables).drop("file_name", "line_no", "ts")
+    assert got.count() == want.count() > 0
+    assert_same_rows(got.collect(), want.select(*got.columns).collect())
