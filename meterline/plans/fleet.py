@@ -42,7 +42,7 @@ SELECT g.home_id, any_value(n.n_rows) AS n_rows, count(*) AS n_readings,
        count(*) FILTER (WHERE gap = 172800) AS n_two_day,
        count(*) FILTER (WHERE gap >= 604800) AS n_ten_day,
        count(*) FILTER (WHERE gap > 172800 AND gap < 604800) AS n_dropped,
-       min(ts) AS first_ts, max(ts) AS last_ts,
+       timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts,
        count(DISTINCT CASE WHEN coalesce(th1, 0) > 0 THEN floor(timeday / 86400) END) AS n_full_days
 FROM g JOIN n USING (home_id)
 GROUP BY g.home_id

@@ -152,7 +152,7 @@ f AS (
     FROM ok GROUP BY home_id, file_name
 )
 SELECT ok.home_id, ok.file_name, ok.line_no, f.off + ok.line_no AS seq, ok.timeday,
-       to_timestamp(ok.timeday) AS ts, {_sensor_sql("ok.body", True)}
+       make_timestamp(ok.timeday * 1000000) AS ts, {_sensor_sql("ok.body", True)}
 FROM ok JOIN f USING (home_id, file_name)
 """
 
@@ -170,6 +170,6 @@ ok AS (
     WHERE (json_type(tj) IN ('UBIGINT', 'BIGINT'))
        OR (json_type(tj) = 'VARCHAR' AND regexp_matches(json_extract_string(b, '$.timeday'), '^-?[0-9]{{1,18}}$'))
 )
-SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday, to_timestamp(timeday) AS ts, {_sensor_sql("b", True)}
+SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday, make_timestamp(timeday * 1000000) AS ts, {_sensor_sql("b", True)}
 FROM ok
 """

@@ -59,7 +59,7 @@ def filter_full_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Distinct full readings with nulls read as 0.
 FULL_READINGS_SQL = """
-SELECT home_id, seq, timeday, ts,
+SELECT home_id, seq, timeday, timezone('UTC', ts) AS ts,
        coalesce(th1, 0) AS th1, coalesce(th2, 0) AS th2,
        coalesce(hvac1, 0) AS hvac1, coalesce(hvac2, 0) AS hvac2,
        coalesce(miac1, 0) AS miac1, coalesce(miac2, 0) AS miac2,

@@ -174,8 +174,8 @@ FROM ({_GAPS})
 """
 
 STREAM_TUMBLING_DAY_SQL = """
-SELECT home_id, to_timestamp(floor(timeday / 86400) * 86400) AS window_start,
-       to_timestamp((floor(timeday / 86400) + 1) * 86400) AS window_end, count(*) AS n_rows
+SELECT home_id, make_timestamp(CAST(floor(timeday / 86400) AS BIGINT) * 86400000000) AS window_start,
+       make_timestamp((CAST(floor(timeday / 86400) AS BIGINT) + 1) * 86400000000) AS window_end, count(*) AS n_rows
 FROM (SELECT DISTINCT ON (home_id, seq) home_id, seq, timeday FROM readings)
 GROUP BY 1, 2, 3
 """
