@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from meterline.operators.rollup import full_day_aggs
 from meterline.schema import READING_SCHEMA, SENSORS
+from meterline.sources.readings import is_full
 from meterline.streaming import processors as P
 
 MESSAGE_SCHEMA = "msg_id long, home_id long, seq long, received_at timestamp, redelivered boolean, body string"
@@ -110,6 +112,27 @@ def daily_report(readings: DataFrame) -> DataFrame:
     )
 
 
+def watermark_readings_global(readings: DataFrame, delay: str = "1 second") -> DataFrame:
+    """Daily figures of full readings with Spark's own event-time watermark.
+
+    The low-latency, all-built-in form: copies are dropped within the
+    watermark, a one-day tumbling window aggregates, and each window is
+    emitted once when the query's watermark passes its end.  The watermark
+    is global to the query, so with many homes a home with a fast clock
+    closes other homes' days; ``watermark_readings`` closes days per home.
+    """
+    full = (
+        readings.withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["home_id", "seq"])
+        .filter(is_full())
+    )
+    return (
+        full.groupBy("home_id", F.window("ts", "1 day"))
+        .agg(*full_day_aggs(F.lit(True)))
+        .select("home_id", F.to_date(F.col("window.start")).alias("day"), *P.FULL_DAY_FIGURES)
+    )
+
+
 def tumbling_day_counts(readings: DataFrame) -> DataFrame:
     """Readings per home and UTC day window; copies once, nothing dropped.
 

@@ -114,3 +114,22 @@ def test_log_to_messages_to_readings_round_trip(spark, data_root, tmp_path):
     want = ingest.log_ingest_readings_job(spark, tables).drop("file_name", "line_no", "ts")
     assert got.count() == want.count() > 0
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
+
+
+def test_global_watermark_equals_per_home_rule_for_one_home(spark, data_root, tmp_path):
+    """With a single home, Spark's watermark and the per-home rule close the same days."""
+    tables = os.path.join(data_root, "sf0.001")
+    readings = spark.read.parquet(f"{tables}/readings.parquet")
+    home = readings.groupBy("home_id").count().orderBy("count", ascending=False).first().home_id
+    one = readings.filter(readings.home_id == home).filter("th1 > 0")
+    landing = str(tmp_path / "landing")
+    land_in_order(one, landing, 5)
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    S.run_append(S.watermark_readings(S.reading_stream(spark, landing, 1)), a, str(tmp_path / "cka")).awaitTermination()
+    S.run_append(S.watermark_readings_global(S.reading_stream(spark, landing, 1)), b, str(tmp_path / "ckb")).awaitTermination()
+    per_home = {r.day: r for r in spark.read.parquet(a).collect()}
+    spark_wm = {r.day: r for r in spark.read.parquet(b).collect()}
+    common = set(per_home) & set(spark_wm)
+    assert len(common) >= len(per_home) - 2 > 0
+    for d in common:
+        assert per_home[d].sumHvac1 == spark_wm[d].sumHvac1 and per_home[d].maxEtot == spark_wm[d].maxEtot
