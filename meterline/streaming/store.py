@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.columns import day_end_ms, seconds_to_ms, utc_day
 from meterline.operators.series import FULL_READING_SERIES
-from meterline.operators.store import latest_points
+from meterline.operators.delivery import Transport, deliver_payloads
+from meterline.operators.store import latest_points, put_payload_column
 from meterline.schema import READING_COLUMNS, REPORT_METRICS
 from meterline.sources.messages import classify_messages, decode_messages, rejected_messages, sensor_values
 from meterline.streaming.jobs import daily_report, routed_readings
@@ -112,6 +113,22 @@ def publish_daily_points(messages: DataFrame, store: str, checkpoint: str, avail
     return _write_points(daily_points(decoded_stream(messages)), store, "daily", checkpoint, available_now)
 
 
+def deliver_stream(
+    points: DataFrame, transport: Transport, checkpoint: str, batch_size: int = 500, available_now: bool = True
+) -> StreamingQuery:
+    """Send each micro-batch's points to a remote store from the executors.
+
+    A micro-batch that is re-run after a failure sends its points again; the
+    receiving store treats a repeated point as the same write.
+    """
+
+    def send_batch(batch: DataFrame, batch_id: int) -> None:
+        deliver_payloads(batch.select(put_payload_column().alias("payload")), transport, batch_size=batch_size)
+
+    writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(send_batch)
+    return _trigger(writer, available_now).start()
+
+
 def stored_points(spark: SparkSession, store: str) -> DataFrame:
     """The point store with repeated writes resolved: ``(home_id, metric, timestamp, value)``."""
     pts = spark.read.parquet(store).select("home_id", "metric", "timestamp", "value", "seq")

@@ -86,3 +86,16 @@ def test_store_writer_and_backfill(spark, data_root, scratch):
     compact = os.path.join(scratch, "compact")
     write_latest_store(_points(spark), compact)
     assert spark.read.parquet(compact).count() == latest_points(_points(spark)).count()
+
+
+def test_publish_points_rerun_leaves_store_unchanged(spark, data_root, scratch):
+    from meterline.plans.publish import metric_points, publish_points
+
+    readings = os.path.join(data_root, "sf0.001", "readings.parquet")
+    store = os.path.join(scratch, "points")
+    publish_points(spark, readings, store)
+    first = sorted(spark.read.parquet(store).drop("date").collect(), key=repr)
+    publish_points(spark, readings, store)
+    second = sorted(spark.read.parquet(store).drop("date").collect(), key=repr)
+    assert first == second
+    assert len(first) == metric_points(spark.read.parquet(readings)).count()

@@ -133,3 +133,18 @@ def test_global_watermark_equals_per_home_rule_for_one_home(spark, data_root, tm
     assert len(common) >= len(per_home) - 2 > 0
     for d in common:
         assert per_home[d].sumHvac1 == spark_wm[d].sumHvac1 and per_home[d].maxEtot == spark_wm[d].maxEtot
+
+
+def test_points_delivered_from_a_stream(spark, data_root, tmp_path):
+    from meterline.operators.delivery import FileTransport
+    from meterline.plans.store import delivered_points
+
+    tables = os.path.join(data_root, "sf0.001")
+    landing = str(tmp_path / "landing")
+    land_in_order(spark.read.parquet(f"{tables}/messages.parquet"), landing, 3, order="received_at")
+    folder = str(tmp_path / "sent")
+    points = ST.raw_points(ST.decoded_stream(S.message_stream(spark, landing, 1)))
+    ST.deliver_stream(points, FileTransport(folder, fail_first=True), str(tmp_path / "ck"), batch_size=100).awaitTermination()
+    store = str(tmp_path / "store")
+    ST.publish_raw_points(S.message_stream(spark, landing, 1), store, str(tmp_path / "ck2")).awaitTermination()
+    assert delivered_points(spark, folder).count() == ST.stored_points(spark, store).count()
