@@ -88,3 +88,27 @@ def region_balance(report: DataFrame, homes: DataFrame) -> DataFrame:
             F.sum("aggDiffWto_DayW1").alias("water_residual"),
         )
     )
+
+
+def meter_resets(full_days: DataFrame) -> DataFrame:
+    """Days on which a meter reading fell below the previous full day's: a replaced meter.
+
+    ``full_days`` holds one row per home and day with full readings and the
+    meter deltas.  One row per home, day and meter (``etot`` or ``wtot``)
+    with a negative delta: the new daily maximum, the previous one and the
+    drop.  A day where the meter could not be read (maximum -1) counts too,
+    since it breaks the day-over-day balance the same way.
+    """
+    rows = []
+    for meter, mx, diff in (("etot", "maxEtot", "diffMaxEtot"), ("wtot", "maxWtot", "diffMaxWtot")):
+        rows.append(
+            full_days.filter(F.col(diff) < 0).select(
+                "home_id",
+                "day",
+                F.lit(meter).alias("meter"),
+                F.col(mx).alias("max_value"),
+                (F.col(mx) - F.col(diff)).alias("previous_max"),
+                (-F.col(diff)).alias("drop"),
+            )
+        )
+    return rows[0].unionByName(rows[1])

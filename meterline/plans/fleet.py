@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.quality import missing_full_days, reading_quality, region_balance
-from meterline.plans.daily import DAILY_REPORT_SQL, daily_report, gapped_readings, load_readings
+from meterline.operators.quality import meter_resets, missing_full_days, reading_quality, region_balance
+from meterline.plans.daily import DAILY_REPORT_SQL, daily_report, full_day_report, gapped_readings, load_readings
 from meterline.sources.readings import distinct_readings
 from meterline.sources.tables import read_table
 
@@ -25,6 +25,11 @@ def region_daily_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_balance(report, read_table(spark, tables_dir, "homes"))
 
 
+def meter_resets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter replacements and unreadable days: negative day-over-day meter changes."""
+    return meter_resets(full_day_report(load_readings(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB, over ``readings`` and ``homes`` views).
 
 # Per-home quality counts over stored and distinct readings.
@@ -74,3 +79,12 @@ FROM ({DAILY_REPORT_SQL}) d LEFT JOIN homes h USING (home_id)
 WHERE d.maxEtot IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Negative meter deltas per home, day and meter.
+METER_RESETS_SQL = f"""
+SELECT home_id, day, 'etot' AS meter, maxEtot AS max_value, maxEtot - diffMaxEtot AS previous_max, -diffMaxEtot AS drop
+FROM ({DAILY_REPORT_SQL}) WHERE diffMaxEtot < 0
+UNION ALL
+SELECT home_id, day, 'wtot', maxWtot, maxWtot - diffMaxWtot, -diffMaxWtot
+FROM ({DAILY_REPORT_SQL}) WHERE diffMaxWtot < 0
+"""
