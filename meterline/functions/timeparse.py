@@ -20,19 +20,21 @@ WALL_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
 def wall_time_to_utc_seconds(text: str | Column) -> Column:
-    """Epoch seconds of the text read as a UTC date-time, or null if invalid."""
+    """Epoch seconds of the text read as a UTC date-time, or null if invalid.
+
+    One pattern check, one split into six fields, and a calendar check
+    that yields null (never an error) for dates such as February 30.
+    """
     t = col_or(text)
-    ok = t.rlike(WALL_TIME_PATTERN)
+    parts = F.split(t, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, WALL_TIME_PATTERN, i).cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
-    date = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", part(1), part(2), part(3)), "yyyy-MM-dd"
-    )
+    midnight = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
     hh, mm, ss = part(4), part(5), part(6)
-    valid = ok & date.isNotNull() & (hh < 24) & (mm < 60) & (ss < 60)
-    secs = F.unix_date(date).cast("long") * SECONDS_PER_DAY + hh * 3600 + mm * 60 + ss
+    valid = t.rlike(WALL_TIME_PATTERN) & midnight.isNotNull() & (hh < 24) & (mm < 60) & (ss < 60)
+    secs = F.unix_date(F.to_date(midnight)).cast("long") * SECONDS_PER_DAY + hh * 3600 + mm * 60 + ss
     return F.when(valid, secs)
 
 

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import utc_day
 from meterline.functions.timeparse import local_wall_time_to_epoch
-from meterline.schema import READING_COLUMNS, SENSORS
 from meterline.sources.messages import parse_body, sensor_values
 
-ENTRY_PATTERN = r'^"([^"]*)":(\{.*\})$'
 HOME_IN_FILE_NAME = r"home_id=([0-9]+)"
 
 
@@ -36,23 +34,25 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def cleaned_line(line: str = "line"):
-    """Drop one trailing carriage return, surrounding white space, one trailing comma."""
-    c = F.regexp_replace(F.col(line), r"\r$", "")
-    c = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.regexp_replace(c, r",$", "")
+# A line, before cleaning, that is blank or a lone brace once one trailing
+# carriage return, surrounding white space and one trailing comma are gone.
+SKIP_PATTERN = r"^\s*[{}]?,?\s*$"
+# A line that, after the same cleaning, reads "TIME":{BODY} with TIME free
+# of quotes: group 1 is TIME, group 2 the body from its first { to the final }.
+ENTRY_PATTERN = r'(?s)^\s*"([^"]*)":(\{.*\}),?\s*$'
 
 
 def scan_log_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: entry, skipped (braces, blank) or rejected.
 
     Adds ``kind`` ('entry', 'skip', 'reject'), ``home_id``, ``wall_time``
-    and ``body``.
+    and ``body``.  Cleaning and splitting are folded into two patterns
+    matched against the raw line, so no intermediate string is built.
     """
-    c = cleaned_line()
-    is_entry = c.rlike(ENTRY_PATTERN)
+    line = F.col("line")
+    is_entry = line.rlike(ENTRY_PATTERN)
     kind = (
-        F.when(c.isin("", "{", "}"), F.lit("skip"))
+        F.when(line.rlike(SKIP_PATTERN), F.lit("skip"))
         .when(is_entry, F.lit("entry"))
         .otherwise(F.lit("reject"))
     )
@@ -62,8 +62,8 @@ def scan_log_lines(lines: DataFrame) -> DataFrame:
         "line",
         kind.alias("kind"),
         F.regexp_extract("file_name", HOME_IN_FILE_NAME, 1).try_cast("long").alias("home_id"),
-        F.when(is_entry, F.regexp_extract(c, ENTRY_PATTERN, 1)).alias("wall_time"),
-        F.when(is_entry, F.regexp_extract(c, ENTRY_PATTERN, 2)).alias("body"),
+        F.when(is_entry, F.regexp_extract(line, ENTRY_PATTERN, 1)).alias("wall_time"),
+        F.when(is_entry, F.regexp_extract(line, ENTRY_PATTERN, 2)).alias("body"),
     )
 
 
@@ -102,7 +102,9 @@ def _arrival_seq(entries: DataFrame) -> DataFrame:
     The per-file table has one row per file, so its per-home window is small;
     the result does not depend on how files are split among tasks.
     """
-    files = entries.groupBy("home_id", "file_name").agg(F.max("line_no").alias("_n"))
+    files = entries.select("home_id", "file_name", "line_no").groupBy("home_id", "file_name").agg(
+        F.max("line_no").alias("_n")
+    )
     before = Window.partitionBy("home_id").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(
         "home_id", "file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
@@ -129,18 +131,19 @@ def log_readings(entries: DataFrame, homes: DataFrame) -> DataFrame:
 
     Columns: ``home_id, file_name, line_no, seq`` and the reading columns.
     Entries repeating a time stay separate; sparse entries keep ``w1`` and
-    read 0 elsewhere.
+    read 0 elsewhere.  ``seq`` is assigned before bodies are parsed, so the
+    per-file line counts come from a narrow projection of the entries.
     """
-    ok = classify_entries(entries, homes).filter(F.col("reason").isNull())
-    typed = ok.select(
+    ok = classify_entries(_arrival_seq(entries), homes).filter(F.col("reason").isNull())
+    return ok.select(
         "home_id",
         "file_name",
         "line_no",
+        "seq",
         "timeday",
         F.timestamp_seconds("timeday").alias("ts"),
         *sensor_values("_p", fill_zero=True),
     )
-    return _arrival_seq(typed).select("home_id", "file_name", "line_no", *READING_COLUMNS[1:])
 
 
 def rejected_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
@@ -159,19 +162,16 @@ def log_messages(entries: DataFrame, homes: DataFrame) -> DataFrame:
     fields present in the entry: absent fields stay absent, so sparse late
     entries stay sparse.
     """
-    ok = classify_entries(entries, homes).filter(F.col("reason").isNull())
-    with_seq = _arrival_seq(
-        ok.select("home_id", "file_name", "line_no", "timeday", *sensor_values("_p", fill_zero=False))
-    )
+    ok = classify_entries(_arrival_seq(entries), homes).filter(F.col("reason").isNull())
     body = F.to_json(
         F.struct(
             F.col("timeday").cast("string").alias("timeday"),
             F.col("home_id"),
             F.col("seq"),
-            *[F.col(s) for s in SENSORS],
+            *sensor_values("_p", fill_zero=False),
         )
     )
-    return with_seq.select("home_id", "file_name", "line_no", body.alias("body"))
+    return ok.select("home_id", "file_name", "line_no", body.alias("body"))
 
 
 def readings_partition_date():
