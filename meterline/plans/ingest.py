@@ -19,32 +19,36 @@ from meterline.sources.logs import (
     rejected_lines,
 )
 from meterline.sources.messages import decode_messages, rejected_messages
-from meterline.sources.tables import clustered, read_table
+from meterline.sources.tables import clustered, read_table, spread_small_input
+
+
+def _log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_input(read_table(spark, tables_dir, "log_lines"))
 
 
 def event_log_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_entries(read_table(spark, tables_dir, "log_lines"))
+    return log_entries(_log_lines(spark, tables_dir))
 
 
 def time_parse_epoch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = log_entries(read_table(spark, tables_dir, "log_lines"))
+    entries = log_entries(_log_lines(spark, tables_dir))
     return entry_times(entries, read_table(spark, tables_dir, "homes")).select(
         "file_name", "line_no", "wall_time", "timeday"
     )
 
 
 def log_ingest_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = log_entries(read_table(spark, tables_dir, "log_lines"))
+    entries = log_entries(_log_lines(spark, tables_dir))
     return log_readings(entries, read_table(spark, tables_dir, "homes"))
 
 
 def log_to_message_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = log_entries(read_table(spark, tables_dir, "log_lines"))
+    entries = log_entries(_log_lines(spark, tables_dir))
     return log_messages(entries, read_table(spark, tables_dir, "homes"))
 
 
 def message_decode_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, tables_dir, "messages"))
+    return decode_messages(spread_small_input(read_table(spark, tables_dir, "messages")))
 
 
 def ingest_log_lines(lines: DataFrame, homes: DataFrame, readings_out: str, quarantine_out: str) -> None:

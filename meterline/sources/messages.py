@@ -25,10 +25,14 @@ BODY_SCHEMA = T.StructType(
 
 INTEGER_TEXT = r"^-?[0-9]{1,18}$"
 
+# Characters Java's regular-expression class \s counts as white space.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def trimmed(body: str | Column) -> Column:
+    """The body without surrounding white space (a character-set trim, no regex)."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_body(body: Column) -> Column:
