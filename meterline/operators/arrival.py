@@ -28,6 +28,8 @@ BLOCK = "_arrival_block"
 
 
 def _with_block(df: DataFrame, order: str, block_bits: int) -> DataFrame:
+    if BLOCK in df.columns:
+        return df
     return df.withColumn(BLOCK, F.shiftright(F.col(order), block_bits))
 
 
@@ -39,6 +41,7 @@ def with_previous(
     order: str = "seq",
     block_bits: int = DEFAULT_BLOCK_BITS,
     summary_source: DataFrame | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key by ``order``.
 
@@ -46,6 +49,8 @@ def with_previous(
     ``summary_source`` may hold the same rows with repeated copies (equal in
     every column) not yet removed: the per-block tails do not change, so the
     summary can skip the de-duplication shuffle that ``df`` went through.
+    ``keep_block`` leaves the block column in place, so a following scan over
+    the same rows reuses the partitioning and order instead of shuffling.
     """
     blocked = _with_block(df, order, block_bits)
     source = blocked if summary_source is None else _with_block(summary_source, order, block_bits)
@@ -62,7 +67,7 @@ def with_previous(
             out,
             F.when(F.lag(order).over(w).isNull(), F.col("_carry")).otherwise(F.lag(value).over(w)),
         )
-        .drop("_carry", BLOCK)
+        .drop("_carry", *([] if keep_block else [BLOCK]))
     )
 
 
@@ -76,7 +81,8 @@ def with_running_max_before(
 ) -> DataFrame:
     """Add ``out``: the largest non-null ``value`` over earlier rows of the key.
 
-    Null when no earlier row of the key has a value.
+    Null when no earlier row of the key has a value.  A block column left by
+    ``with_previous(keep_block=True)`` is reused.
     """
     blocked = _with_block(df, order, block_bits)
     block_max = blocked.groupBy(key, BLOCK).agg(F.max(value).alias("_bmax"))

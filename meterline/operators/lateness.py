@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import seconds_to_ms, utc_day
-from meterline.operators.arrival import DEFAULT_BLOCK_BITS, with_previous, with_running_max_before
+from meterline.operators.arrival import BLOCK, DEFAULT_BLOCK_BITS, with_previous, with_running_max_before
 from meterline.schema import (
     ADMIT_MAX_GAP_S,
     SECONDS_PER_DAY,
@@ -23,7 +23,10 @@ from meterline.schema import (
 
 
 def arrival_gaps(
-    readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS, stored: DataFrame | None = None
+    readings: DataFrame,
+    block_bits: int = DEFAULT_BLOCK_BITS,
+    stored: DataFrame | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add ``gap`` (seconds) to distinct readings; null on a home's first row.
 
@@ -31,7 +34,9 @@ def arrival_gaps(
     the block summary is then computed from it directly.
     """
     summary = None if stored is None else stored.select("home_id", "seq", "timeday")
-    prev = with_previous(readings, "timeday", "_prev_timeday", block_bits=block_bits, summary_source=summary)
+    prev = with_previous(
+        readings, "timeday", "_prev_timeday", block_bits=block_bits, summary_source=summary, keep_block=keep_block
+    )
     return prev.withColumn("gap", F.col("_prev_timeday") - F.col("timeday")).drop("_prev_timeday")
 
 
@@ -74,7 +79,8 @@ def watermark_kept(gapped: DataFrame, delay_s: int = SECONDS_PER_DAY, block_bits
     earlier admitted rows.  A row is dropped once the end of its UTC day is at
     or before ``hi - delay_s``: its day has already been closed and emitted.
     """
-    adm = gapped.filter(admitted()).select("home_id", "seq", "timeday", "w1")
+    keep = ["home_id", "seq", "timeday", "w1"] + [c for c in gapped.columns if c == BLOCK]
+    adm = gapped.filter(admitted()).select(*keep)
     with_hi = with_running_max_before(adm, "timeday", "_hi", block_bits=block_bits)
     day_end = (F.floor(F.col("timeday") / SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY
     dropped = F.col("_hi").isNotNull() & (day_end <= F.col("_hi") - delay_s)

@@ -45,9 +45,9 @@ def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_reading_columns(read_table(spark, tables_dir, "readings"))
 
 
-def gapped_readings(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+def gapped_readings(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS, keep_block: bool = False) -> DataFrame:
     """Distinct readings with their arrival gap."""
-    return arrival_gaps(distinct_readings(readings), block_bits=block_bits, stored=readings)
+    return arrival_gaps(distinct_readings(readings), block_bits=block_bits, stored=readings, keep_block=keep_block)
 
 
 def daily_report(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
@@ -162,7 +162,7 @@ def residual_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_drop_w1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily water as a one-day event-time watermark per home leaves it."""
     readings = load_readings(spark, tables_dir).select("home_id", "seq", "timeday", "w1")
-    return daily_water(watermark_kept(gapped_readings(readings)))
+    return daily_water(watermark_kept(gapped_readings(readings, keep_block=True)))
 
 
 def daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,5 +98,9 @@ def test_gaps_and_watermark_match_brute_force(spark, rows, bits):
     got = {(r.home_id, r.seq): r.gap for r in g.collect()}
     brute = _brute_gaps([(h, s, *first[(h, s)]) for h, s in first])
     assert got == brute
+    want_kept = _brute_kept([(h, s, *first[(h, s)]) for h, s in first], brute)
     kept = {(r.home_id, r.seq) for r in watermark_kept(g, block_bits=bits).collect()}
-    assert kept == _brute_kept([(h, s, *first[(h, s)]) for h, s in first], brute)
+    assert kept == want_kept
+    g_block = arrival_gaps(dedup, block_bits=bits, stored=df, keep_block=True)
+    kept_block = {(r.home_id, r.seq) for r in watermark_kept(g_block, block_bits=bits).collect()}
+    assert kept_block == want_kept
