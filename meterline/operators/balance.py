@@ -9,10 +9,11 @@ equi-join of the series happens inside the single daily aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.rollup import appliance_total
+from meterline.schema import APPLIANCE_METRICS
 
 
 def with_residuals(daily: DataFrame) -> DataFrame:
@@ -61,3 +62,28 @@ def residual_asof(running: DataFrame, deltas: DataFrame) -> DataFrame:
             F.coalesce(F.col("_latest") - F.col("running_sum"), F.col("running_sum")).alias("value"),
         )
     )
+
+
+def residual_asof_daily(daily: DataFrame, keep_delta: Column) -> DataFrame:
+    """The as-of energy residual from one wide daily table.
+
+    Same result as ``residual_asof(appliance_running_sum(daily), deltas)``
+    where ``deltas`` are the rows of ``daily`` on which ``keep_delta`` holds,
+    but computed in one pass: the latest kept delta is carried forward along
+    the home's days by a single window, and the four running sums are
+    column arithmetic, so the daily table is read once.
+    """
+    upto = Window.partitionBy("home_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(keep_delta, F.col("diffMaxEtot")), ignorenulls=True).over(upto)
+    running = []
+    acc = None
+    for m in APPLIANCE_METRICS:
+        acc = F.col(m) if acc is None else acc + F.col(m)
+        running.append(acc.alias(m))
+    wide = daily.filter(F.col("sumHvac1").isNotNull()).select("home_id", "day", latest.alias("_latest"), *running)
+    return wide.unpivot(["home_id", "day", "_latest"], APPLIANCE_METRICS, "metric", "running_sum").select(
+        "home_id",
+        "day",
+        "metric",
+        F.coalesce(F.col("_latest") - F.col("running_sum"), F.col("running_sum")).alias("value"),
+    )

@@ -29,21 +29,11 @@ def reading_quality(stored: DataFrame, gapped: DataFrame) -> DataFrame:
         as_long(over_two_under_seven())("n_dropped"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        F.count_distinct(F.when(is_full(), utc_day())).alias("n_full_days"),
     )
-    full_days = (
-        gapped.filter(is_full())
-        .select("home_id", utc_day().alias("day"))
-        .distinct()
-        .groupBy("home_id")
-        .agg(F.count(F.lit(1)).alias("n_full_days"))
-    )
-    return (
-        n_rows.join(per_home, "home_id", "inner")
-        .join(full_days, "home_id", "left")
-        .select(
-            "home_id", "n_rows", "n_readings", "n_full", "n_sparse", "n_admitted", "n_two_day", "n_ten_day",
-            "n_dropped", "first_ts", "last_ts", F.coalesce("n_full_days", F.lit(0)).cast("long").alias("n_full_days"),
-        )
+    return n_rows.join(per_home, "home_id", "inner").select(
+        "home_id", "n_rows", "n_readings", "n_full", "n_sparse", "n_admitted", "n_two_day", "n_ten_day",
+        "n_dropped", "first_ts", "last_ts", "n_full_days",
     )
 
 

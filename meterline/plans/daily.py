@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.arrival import DEFAULT_BLOCK_BITS
-from meterline.operators.balance import residual_asof, with_residuals
+from meterline.operators.balance import residual_asof_daily, with_residuals
 from meterline.operators.lateness import admitted, arrival_gaps, watermark_kept
 from meterline.operators.rollup import (
     appliance_running_sum,
@@ -155,8 +155,7 @@ def residual_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     happen on real data.
     """
     full = full_day_report(load_readings(spark, tables_dir))
-    deltas = full.filter(F.dayofyear("day") % 2 == 0).select("home_id", "day", "diffMaxEtot")
-    return residual_asof(appliance_running_sum(full), deltas)
+    return residual_asof_daily(full, F.dayofyear("day") % 2 == 0)
 
 
 def watermark_drop_w1_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,16 @@ def test_gaps_and_watermark_match_brute_force(spark, rows, bits):
     g_block = arrival_gaps(dedup, block_bits=bits, stored=df, keep_block=True)
     kept_block = {(r.home_id, r.seq) for r in watermark_kept(g_block, block_bits=bits).collect()}
     assert kept_block == want_kept
+
+
+def test_asof_join_equals_single_pass(spark, data_root):
+    """The two-input as-of join and the one-table form give the same residuals."""
+    from meterline.operators.balance import residual_asof, residual_asof_daily
+    from meterline.operators.rollup import appliance_running_sum
+
+    full = daily.full_day_report(daily.load_readings(spark, os.path.join(data_root, "sf0.01")))
+    keep = F.dayofyear("day") % 3 == 0
+    deltas = full.filter(keep).select("home_id", "day", "diffMaxEtot")
+    a = residual_asof(appliance_running_sum(full), deltas).collect()
+    b = residual_asof_daily(full, keep).collect()
+    assert sorted(a, key=repr) == sorted(b, key=repr)
