@@ -16,7 +16,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
     Adaptive execution re-plans joins and partition counts at run time and
     splits skewed shuffle partitions; UTC keeps any time-zone dependent
-    rendering stable (the jobs themselves compute dates arithmetically).
+    rendering stable (the jobs themselves compute dates arithmetically);
+    streaming state lives in RocksDB, off the JVM heap, so per-home state
+    of many homes does not pressure executor memory.
     """
     return (
         SparkSession.builder.master(master)
@@ -28,6 +30,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
