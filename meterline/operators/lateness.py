@@ -88,7 +88,7 @@ def watermark_kept(gapped: DataFrame, delay_s: int = SECONDS_PER_DAY, block_bits
 
 
 def time_buckets(readings: DataFrame) -> DataFrame:
-    """Rows per home and original day key (``timeday // 86,400,000``)."""
+    """Rows per home and coarse 1,000-day key (``timeday // 86,400,000``)."""
     return (
         readings.groupBy("home_id", F.floor(F.col("timeday") / TIME_BUCKET_DIVISOR).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n_rows"))

@@ -210,7 +210,7 @@ def backfill_daily_report(
     )
 
 
-# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.
 
 
 def _report_columns_sql(*cols: str, where: str = "TRUE") -> str:

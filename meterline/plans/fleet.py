@@ -30,7 +30,7 @@ def meter_resets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meter_resets(full_day_report(load_readings(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB, over ``readings`` and ``homes`` views).
+# The jobs' results stated in SQL (DuckDB, over ``readings`` and ``homes`` views); the tests compare them.
 
 # Per-home quality counts over stored and distinct readings.
 READING_QUALITY_BY_HOME_SQL = """

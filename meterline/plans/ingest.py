@@ -82,7 +82,7 @@ def decode_message_table(messages: DataFrame, readings_out: str, quarantine_out:
     rejected_messages(messages).write.mode("overwrite").parquet(quarantine_out)
 
 
-# Reference SQL (DuckDB, over ``log_lines``, ``homes`` and ``messages`` views).
+# The results of the jobs above stated in SQL (DuckDB, over ``log_lines``, ``homes`` and ``messages`` views); the tests compare them.
 
 _ENTRY_RE = r'^"([^"]*)":(\{.*\})$'
 

@@ -49,7 +49,7 @@ def key_time_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_buckets(distinct_readings(readings))
 
 
-# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.
 
 # Distinct readings with their arrival gap in seconds.
 GAPS_SQL = """

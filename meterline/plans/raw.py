@@ -55,7 +55,7 @@ def filter_full_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_readings(all_reading_columns(read_table(spark, tables_dir, "readings")))
 
 
-# Reference SQL (DuckDB, over a ``readings`` view) for the jobs above.
+# The results of the jobs above stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.
 
 # Distinct full readings with nulls read as 0.
 FULL_READINGS_SQL = """

@@ -44,7 +44,7 @@ ADMIT_MAX_GAP_S = 2 * SECONDS_PER_DAY
 TWO_DAY_GAP_S = 2 * SECONDS_PER_DAY
 TEN_DAY_MIN_GAP_S = 7 * SECONDS_PER_DAY
 
-# Width of the original day key: epoch seconds divided by the number of
+# Divisor of the coarse time key: epoch seconds divided by the number of
 # milliseconds in a day, so one key spans 1,000 days.
 TIME_BUCKET_DIVISOR = 86_400_000
 

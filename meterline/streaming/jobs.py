@@ -177,8 +177,8 @@ def latest_upserts(spark: SparkSession, out_path: str, keys: list[str]) -> DataF
     ).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-# Reference SQL (DuckDB, over a ``readings`` view): what each stream holds once
-# every row has been consumed, for days that closed.  Rows are taken per home
+# What each stream holds once every row has been consumed, for days that
+# closed, stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.  Rows are taken per home
 # in seq order, copies once.
 
 _GAPS = """
