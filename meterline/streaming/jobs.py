@@ -178,8 +178,8 @@ def latest_upserts(spark: SparkSession, out_path: str, keys: list[str]) -> DataF
 
 
 # What each stream holds once every row has been consumed, for days that
-# closed, stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.  Rows are taken per home
-# in seq order, copies once.
+# closed, stated in SQL (DuckDB, over a ``readings`` view); the tests compare
+# them.  Rows are taken per home in seq order, copies once.
 
 _GAPS = """
 SELECT *, lag(timeday) OVER (PARTITION BY home_id ORDER BY seq) - timeday AS gap,
