@@ -29,7 +29,9 @@ from meterline.operators.delivery import Transport, deliver_payloads
 from meterline.operators.store import latest_points, put_payload_column
 from meterline.schema import READING_COLUMNS, REPORT_METRICS
 from meterline.sources.messages import classify_messages, decode_messages, rejected_messages, sensor_values
-from meterline.streaming.jobs import daily_report, routed_readings
+from meterline.plans.ingest import MESSAGE_DECODE_BATCH_SQL
+from meterline.plans.publish import METRIC_POINTS_PUBLISH_SQL
+from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL, daily_report, routed_readings
 
 
 def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
@@ -139,3 +141,26 @@ def ingested_readings(spark: SparkSession, readings_out: str) -> DataFrame:
     return spark.read.parquet(readings_out).select(*READING_COLUMNS)
 
 
+
+
+# What the point store holds once every message has been consumed, stated in
+# SQL (DuckDB, over a ``messages`` view); the tests compare them.  Decoded
+# readings stand in for the ``readings`` view of the batch statements.
+_RAW_AND_LATE = ", ".join(
+    f"'{m}'" for m in [*FULL_READING_SERIES, "w1", "twoDaysLateStreamW1", "tenDaysLateStreamW1"]
+)
+STREAM_RAW_POINTS_SQL = f"""
+WITH readings AS ({MESSAGE_DECODE_BATCH_SQL})
+SELECT * FROM ({METRIC_POINTS_PUBLISH_SQL}) WHERE metric IN ({_RAW_AND_LATE})
+"""
+_DAILY_POINTS = " UNION ALL ".join(
+    f"SELECT home_id, '{m}' AS metric, (CAST(day - DATE '1970-01-01' AS BIGINT) + 1) * 86400000 AS timestamp, "
+    f"{m} AS value FROM d WHERE {m} IS NOT NULL"
+    for m in REPORT_METRICS
+)
+METRIC_STREAM_STORE_SQL = f"""
+WITH readings AS ({MESSAGE_DECODE_BATCH_SQL}),
+d AS ({STREAM_DAILY_REPORT_SQL})
+SELECT * FROM ({METRIC_POINTS_PUBLISH_SQL}) WHERE metric IN ({_RAW_AND_LATE})
+UNION ALL {_DAILY_POINTS}
+"""
