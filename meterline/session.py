@@ -38,22 +38,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh folder of its own, which is then recorded in the
-    session so later calls agree.
+    that setting gets a fresh folder of its own (one per application).
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="meterline-ckpt-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="meterline-ckpt-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

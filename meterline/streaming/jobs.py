@@ -75,10 +75,20 @@ def routed_readings(readings: DataFrame) -> DataFrame:
     return _per_home(readings, P.route, P.ROUTED_SCHEMA)
 
 
+ROUTING_COLUMNS = ["home_id", "seq", "timeday", "gap", "admitted", "two_day_late", "ten_day_late"]
+
+
 def late_routing(readings: DataFrame) -> DataFrame:
-    return routed_readings(readings).select(
-        "home_id", "seq", "timeday", "gap", "admitted", "two_day_late", "ten_day_late"
-    )
+    """Gap and feeds per reading; a reading may be re-emitted with a later ``version``."""
+    return routed_readings(readings).select(*ROUTING_COLUMNS, "version")
+
+
+def final_routing(routed: DataFrame) -> DataFrame:
+    """The latest version of each reading's routing, from what ``late_routing`` wrote."""
+    cols = [c for c in ROUTING_COLUMNS if c not in ("home_id", "seq")]
+    return routed.groupBy("home_id", "seq").agg(
+        F.max_by(F.struct(*cols), "version").alias("_r")
+    ).select("home_id", "seq", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def closed_full_days(readings: DataFrame) -> DataFrame:
@@ -139,7 +149,7 @@ def tumbling_day_counts(readings: DataFrame) -> DataFrame:
     Copies are removed by the per-home tracker (constant state per home)
     rather than a de-duplication keyed by every ``(home_id, seq)`` ever seen.
     """
-    routed = routed_readings(readings).withColumn("ts", F.timestamp_seconds("timeday"))
+    routed = routed_readings(readings).filter("is_new").withColumn("ts", F.timestamp_seconds("timeday"))
     return (
         routed.groupBy("home_id", F.window("ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("n_rows"))

@@ -73,18 +73,39 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 
 def raw_points(readings: DataFrame) -> DataFrame:
-    """``(home_id, metric, timestamp, value, seq)``: raw series and late feeds."""
+    """``(home_id, metric, timestamp, value, seq, deleted)``: raw series and late feeds.
+
+    A new reading writes its raw sensor points and the feeds it is routed
+    to.  A reading whose routing changed (a reading that arrived late landed
+    just before it) writes the feeds it joined, and a deletion marker for
+    each feed it left.
+    """
     routed = routed_readings(readings)
     w1 = F.coalesce(F.col("w1"), F.lit(0.0))
-    cols = {s: F.when(F.col("is_full"), F.coalesce(F.col(s), F.lit(0.0)).cast("double")) for s in FULL_READING_SERIES}
-    cols["w1"] = F.when(F.col("admitted"), w1)
-    cols["twoDaysLateStreamW1"] = F.when(F.col("two_day_late"), w1)
-    cols["tenDaysLateStreamW1"] = F.when(F.col("ten_day_late"), w1)
-    wide = routed.select("home_id", "seq", seconds_to_ms("timeday").alias("timestamp"), *[c.alias(n) for n, c in cols.items()])
+    entries = [
+        F.struct(
+            F.lit(s).alias("metric"),
+            F.when(F.col("is_new") & F.col("is_full"), F.coalesce(F.col(s), F.lit(0.0))).alias("value"),
+            F.lit(False).alias("deleted"),
+        )
+        for s in FULL_READING_SERIES
+    ]
+    for metric, now, was in (
+        ("w1", "admitted", "was_admitted"),
+        ("twoDaysLateStreamW1", "two_day_late", "was_two_day_late"),
+        ("tenDaysLateStreamW1", "ten_day_late", "was_ten_day_late"),
+    ):
+        entries.append(
+            F.struct(
+                F.lit(metric).alias("metric"),
+                F.when(F.col(now), w1).alias("value"),
+                (F.coalesce(F.col(was), F.lit(False)) & ~F.col(now)).alias("deleted"),
+            )
+        )
     return (
-        wide.unpivot(["home_id", "seq", "timestamp"], list(cols), "metric", "value")
-        .filter(F.col("value").isNotNull())
-        .select("home_id", "metric", "timestamp", "value", "seq")
+        routed.select("home_id", "seq", seconds_to_ms("timeday").alias("timestamp"), F.explode(F.array(*entries)).alias("p"))
+        .select("home_id", "p.metric", "timestamp", "p.value", "seq", "p.deleted")
+        .filter(F.col("value").isNotNull() | F.col("deleted"))
     )
 
 
@@ -95,7 +116,7 @@ def daily_points(readings: DataFrame) -> DataFrame:
     return (
         wide.unpivot(["home_id", "timestamp"], REPORT_METRICS, "metric", "value")
         .filter(F.col("value").isNotNull())
-        .select("home_id", "metric", "timestamp", "value", F.lit(0).cast("long").alias("seq"))
+        .select("home_id", "metric", "timestamp", "value", F.lit(0).cast("long").alias("seq"), F.lit(False).alias("deleted"))
     )
 
 
@@ -132,9 +153,20 @@ def deliver_stream(
 
 
 def stored_points(spark: SparkSession, store: str) -> DataFrame:
-    """The point store with repeated writes resolved: ``(home_id, metric, timestamp, value)``."""
-    pts = spark.read.parquet(store).select("home_id", "metric", "timestamp", "value", "seq")
-    return latest_points(pts).select("home_id", "metric", "timestamp", "value")
+    """The point store with repeated writes resolved: ``(home_id, metric, timestamp, value)``.
+
+    First each reading's own writes resolve to its latest batch (a deletion
+    marker removes the reading's point); then, among readings sharing a
+    time, the one with the largest seq wins.
+    """
+    pts = spark.read.option("mergeSchema", "true").parquet(store)
+    per_reading = pts.groupBy("home_id", "metric", "timestamp", "seq").agg(
+        F.max_by(F.struct("value", F.coalesce(F.col("deleted"), F.lit(False)).alias("deleted")), "batch_id").alias("_w")
+    )
+    alive = per_reading.filter(~F.col("_w.deleted")).select(
+        "home_id", "metric", "timestamp", F.col("_w.value").alias("value"), "seq"
+    )
+    return latest_points(alive).select("home_id", "metric", "timestamp", "value")
 
 
 def ingested_readings(spark: SparkSession, readings_out: str) -> DataFrame:

@@ -45,10 +45,20 @@ class DayRule:
     delay_s: int
 
 
+# Readings kept per home so that a reading arriving after a later one of the
+# same home (a resend that overtook nothing but a broken first copy, say) can
+# still be placed in seq order.  A reading older than all kept ones is taken
+# for a copy of one already processed.
+REORDER_DEPTH = 32
+
+
 @dataclass
 class HomeState:
     last_seq: int | None = None
     last_t: int | None = None
+    recent: list = field(default_factory=list)  # [seq, timeday, w1, admitted, two_day, ten_day] in seq order
+    before_t: float | None = None  # time of the reading just before recent[0]
+    version: int = 0
     hwm: dict = field(default_factory=dict)  # rule name -> highest watched time
     full_days: dict = field(default_factory=dict)  # rule -> {day: [n, sums..., maxes...]}
     water_days: dict = field(default_factory=dict)  # rule -> {day: micro-units}
@@ -65,20 +75,67 @@ class HomeState:
         return cls(**json.loads(text))
 
 
-def order_batch(pdf: pd.DataFrame, st: HomeState) -> pd.DataFrame:
-    """Sort by seq, drop copies (within the batch and of earlier batches), add ``gap``."""
+def _gap_flags(gap: pd.Series) -> tuple[pd.Series, pd.Series, pd.Series]:
+    return (
+        (gap <= ADMIT_MAX_GAP).fillna(False),
+        (gap == TWO_DAY_GAP).fillna(False),
+        (gap >= TEN_DAY_MIN_GAP).fillna(False),
+    )
+
+
+def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Place a batch's readings in seq order after the home's kept readings.
+
+    Returns ``(new, corrected)``: the batch's new readings with ``gap``, and
+    kept readings whose gap changed because a new reading landed just before
+    them (with their new ``gap`` and their previous feed flags as
+    ``was_admitted``, ``was_two_day_late``, ``was_ten_day_late``).  Copies,
+    within the batch or of processed readings, are dropped.
+    """
+    st.version += 1
     pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
-    if st.last_seq is not None:
-        pdf = pdf[pdf["seq"] > st.last_seq]
+    kept = pd.DataFrame(st.recent, columns=["seq", "timeday", "w1", "adm", "two", "ten"])
+    if not kept.empty:
+        lo = int(kept["seq"].iloc[0])
+        pdf = pdf[(pdf["seq"] > lo) & ~pdf["seq"].isin(kept["seq"])]
     pdf = pdf.reset_index(drop=True)
+    empty_corr = pd.DataFrame(
+        columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
+    )
     if pdf.empty:
-        return pdf.assign(gap=pd.Series(dtype="float64"))
-    prev = pdf["timeday"].shift(1).astype("float64")
-    prev.iloc[0] = np.nan if st.last_t is None else float(st.last_t)
-    pdf["gap"] = prev - pdf["timeday"].astype("float64")
-    st.last_seq = int(pdf["seq"].iloc[-1])
-    st.last_t = int(pdf["timeday"].iloc[-1])
-    return pdf
+        return pdf.assign(gap=pd.Series(dtype="float64")), empty_corr
+    both = pd.concat(
+        [kept[["seq", "timeday", "w1"]].assign(_new=False), pdf[["seq", "timeday", "w1"]].assign(_new=True)],
+        ignore_index=True,
+    ).sort_values("seq", kind="stable").reset_index(drop=True)
+    prev = both["timeday"].shift(1).astype("float64")
+    prev.iloc[0] = np.nan if st.before_t is None else float(st.before_t)
+    both["gap"] = prev - both["timeday"].astype("float64")
+    adm, two, ten = _gap_flags(both["gap"])
+    both["adm"], both["two"], both["ten"] = adm, two, ten
+
+    new = pdf.merge(both.loc[both["_new"], ["seq", "gap"]], on="seq", how="left")
+    old = both.loc[~both["_new"]].merge(kept.drop(columns=["timeday", "w1"]), on="seq", suffixes=("", "_was"))
+    changed = old[(old["adm"] != old["adm_was"]) | (old["two"] != old["two_was"]) | (old["ten"] != old["ten_was"])]
+    corrected = changed.rename(
+        columns={"adm_was": "was_admitted", "two_was": "was_two_day_late", "ten_was": "was_ten_day_late"}
+    )[["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]]
+
+    tail = both.iloc[-REORDER_DEPTH:]
+    if len(both) > REORDER_DEPTH:
+        st.before_t = float(both["timeday"].iloc[-REORDER_DEPTH - 1])
+    st.recent = [
+        [int(r.seq), int(r.timeday), None if pd.isna(r.w1) else float(r.w1), bool(r.adm), bool(r.two), bool(r.ten)]
+        for r in tail.itertuples(index=False)
+    ]
+    st.last_seq = int(both["seq"].iloc[-1])
+    st.last_t = int(both["timeday"].iloc[-1])
+    return new, corrected
+
+
+def order_batch(pdf: pd.DataFrame, st: HomeState) -> pd.DataFrame:
+    """The batch's new readings in seq order with their ``gap``."""
+    return merge_batch(pdf, st)[0]
 
 
 def flags(pdf: pd.DataFrame) -> pd.DataFrame:

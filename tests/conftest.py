@@ -20,8 +20,6 @@ def spark():
 
     session = build_session(master="local[4]", shuffle_partitions=8, app="meterline-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterline-test-ckpt-"))
     yield session
     session.stop()
 

@@ -33,7 +33,8 @@ def test_stream_matches_statement(spark, landed, tmp_path, name):
     tables, folder = landed
     job, sql = CASES[name]
     S.run_append(job(S.reading_stream(spark, folder, 1)), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    out = spark.read.parquet(str(tmp_path / "out"))
+    got = (S.final_routing(out) if name == "late_routing" else out).collect()
     assert_same_rows(got, duck(tables).execute(sql).fetchall())
 
 
