@@ -120,7 +120,11 @@ def daily_points(readings: DataFrame) -> DataFrame:
     )
 
 
-def _write_points(points: DataFrame, store: str, name: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def write_points(
+    points: DataFrame, store: str, name: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write each micro-batch of points to ``<store>/query=<name>/batch_id=<id>``, replacing a re-run batch."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store}/query={name}/batch_id={batch_id}")
 
@@ -129,11 +133,11 @@ def _write_points(points: DataFrame, store: str, name: str, checkpoint: str, ava
 
 
 def publish_raw_points(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _write_points(raw_points(decoded_stream(messages)), store, "raw", checkpoint, available_now)
+    return write_points(raw_points(decoded_stream(messages)), store, "raw", checkpoint, available_now)
 
 
 def publish_daily_points(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _write_points(daily_points(decoded_stream(messages)), store, "daily", checkpoint, available_now)
+    return write_points(daily_points(decoded_stream(messages)), store, "daily", checkpoint, available_now)
 
 
 def deliver_stream(

@@ -20,6 +20,7 @@ vectorised; Spark groups the batch by home and runs them through
 
 from __future__ import annotations
 
+import base64
 import json
 from dataclasses import dataclass, field
 
@@ -45,19 +46,38 @@ class DayRule:
     delay_s: int
 
 
-# Readings kept per home so that a reading arriving after a later one of the
-# same home (a resend that overtook nothing but a broken first copy, say) can
-# still be placed in seq order.  A reading older than all kept ones is taken
-# for a copy of one already processed.
-REORDER_DEPTH = 32
+# Readings kept per home so that a reading arriving after later ones of the
+# same home (a queue backlog flushed out of order, a resend of a broken first
+# copy) can still be placed in seq order.  A reading older than all kept ones
+# is taken for a copy of one already processed.  Kept readings are packed
+# (33 bytes each), so the depth costs about 135 kB of state per home.
+REORDER_DEPTH = 4096
+KEPT_DTYPE = np.dtype(
+    [("seq", "<i8"), ("timeday", "<i8"), ("w1", "<f8"), ("gap", "<f8"), ("adm", "?"), ("two", "?"), ("ten", "?")]
+)
+
+
+def pack_kept(frame: pd.DataFrame) -> str:
+    arr = np.empty(len(frame), dtype=KEPT_DTYPE)
+    for name in KEPT_DTYPE.names:
+        arr[name] = frame[name].to_numpy(dtype=KEPT_DTYPE[name], na_value=np.nan if KEPT_DTYPE[name].kind == "f" else 0)
+    return base64.b64encode(arr.tobytes()).decode("ascii")
+
+
+def unpack_kept(text: str) -> pd.DataFrame:
+    if not text:
+        return pd.DataFrame({name: np.array([], dtype=KEPT_DTYPE[name]) for name in KEPT_DTYPE.names})
+    arr = np.frombuffer(base64.b64decode(text), dtype=KEPT_DTYPE)
+    return pd.DataFrame({name: arr[name] for name in KEPT_DTYPE.names})
 
 
 @dataclass
 class HomeState:
     last_seq: int | None = None
     last_t: int | None = None
-    recent: list = field(default_factory=list)  # [seq, timeday, w1, admitted, two_day, ten_day] in seq order
+    recent: str = ""  # packed kept readings (KEPT_DTYPE) in seq order
     before_t: float | None = None  # time of the reading just before recent[0]
+    trimmed: bool = False  # whether older readings were dropped from recent
     version: int = 0
     hwm: dict = field(default_factory=dict)  # rule name -> highest watched time
     full_days: dict = field(default_factory=dict)  # rule -> {day: [n, sums..., maxes...]}
@@ -94,20 +114,21 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     """
     st.version += 1
     pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
-    kept = pd.DataFrame(st.recent, columns=["seq", "timeday", "w1", "adm", "two", "ten"])
+    kept = unpack_kept(st.recent)
     if not kept.empty:
-        lo = int(kept["seq"].iloc[0])
-        pdf = pdf[(pdf["seq"] > lo) & ~pdf["seq"].isin(kept["seq"])]
+        pdf = pdf[~pdf["seq"].isin(kept["seq"])]
+        if st.trimmed:
+            pdf = pdf[pdf["seq"] > int(kept["seq"].iloc[0])]
     pdf = pdf.reset_index(drop=True)
     empty_corr = pd.DataFrame(
         columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
     )
     if pdf.empty:
         return pdf.assign(gap=pd.Series(dtype="float64")), empty_corr
-    both = pd.concat(
-        [kept[["seq", "timeday", "w1"]].assign(_new=False), pdf[["seq", "timeday", "w1"]].assign(_new=True)],
-        ignore_index=True,
-    ).sort_values("seq", kind="stable").reset_index(drop=True)
+    cols = ["seq", "timeday", "w1"]
+    parts = [kept[cols].assign(_new=False)] if not kept.empty else []
+    both = pd.concat(parts + [pdf[cols].assign(_new=True)], ignore_index=True)
+    both = both.sort_values("seq", kind="stable").reset_index(drop=True)
     prev = both["timeday"].shift(1).astype("float64")
     prev.iloc[0] = np.nan if st.before_t is None else float(st.before_t)
     both["gap"] = prev - both["timeday"].astype("float64")
@@ -116,7 +137,8 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
 
     new = pdf.merge(both.loc[both["_new"], ["seq", "gap"]], on="seq", how="left")
     old = both.loc[~both["_new"]].merge(kept.drop(columns=["timeday", "w1"]), on="seq", suffixes=("", "_was"))
-    changed = old[(old["adm"] != old["adm_was"]) | (old["two"] != old["two_was"]) | (old["ten"] != old["ten_was"])]
+    same_gap = (old["gap"] == old["gap_was"]) | (old["gap"].isna() & old["gap_was"].isna())
+    changed = old[~same_gap]
     corrected = changed.rename(
         columns={"adm_was": "was_admitted", "two_was": "was_two_day_late", "ten_was": "was_ten_day_late"}
     )[["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]]
@@ -124,10 +146,8 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     tail = both.iloc[-REORDER_DEPTH:]
     if len(both) > REORDER_DEPTH:
         st.before_t = float(both["timeday"].iloc[-REORDER_DEPTH - 1])
-    st.recent = [
-        [int(r.seq), int(r.timeday), None if pd.isna(r.w1) else float(r.w1), bool(r.adm), bool(r.two), bool(r.ten)]
-        for r in tail.itertuples(index=False)
-    ]
+        st.trimmed = True
+    st.recent = pack_kept(tail)
     st.last_seq = int(both["seq"].iloc[-1])
     st.last_t = int(both["timeday"].iloc[-1])
     return new, corrected

@@ -149,3 +149,50 @@ def test_points_delivered_from_a_stream(spark, data_root, tmp_path):
     store = str(tmp_path / "store")
     ST.publish_raw_points(S.message_stream(spark, landing, 1), store, str(tmp_path / "ck2")).awaitTermination()
     assert delivered_points(spark, folder).count() == ST.stored_points(spark, store).count()
+
+
+def test_reading_arriving_after_a_later_one(spark, tmp_path):
+    """A reading that arrives after a later one of its home is placed in seq order.
+
+    Made-up readings of one home: seq 30 arrives only after seq 40, and
+    landing before it changes the gap of seq 40 and so its feeds.
+    """
+    import datetime as dt
+
+    from meterline.operators.lateness import arrival_gaps
+    from meterline.plans.publish import metric_points
+    from meterline.schema import READING_SCHEMA
+
+    day = 86400
+    t0 = 1_731_715_200
+
+    def row(seq, t, th1, w1):
+        ts = dt.datetime.fromtimestamp(t, dt.timezone.utc)
+        return (1, seq, t, ts, th1, th1, 0, 0, 5, 5, 1000 + seq, 0, w1, 100)
+
+    first = [row(10, t0 + 3 * day, 12, 0.5), row(20, t0 + 3 * day + 900, 13, 0.25), row(40, t0 + day, None, 0.75)]
+    second = [row(30, t0 + 3 * day + 1800, 14, 1.0), row(50, t0 + 4 * day, 15, 0.5)]
+    flat = tmp_path / "landing"
+    flat.mkdir()
+    for i, rows in enumerate([first, second]):
+        part = tmp_path / f"part{i}"
+        spark.createDataFrame(rows, READING_SCHEMA).coalesce(1).write.parquet(str(part))
+        target = flat / f"{i:03d}.parquet"
+        os.link(next(part.glob("*.parquet")), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    routed_out, store = str(tmp_path / "routed"), str(tmp_path / "store")
+    S.run_append(S.late_routing(S.reading_stream(spark, str(flat), 1)), routed_out, str(tmp_path / "ck1")).awaitTermination()
+    points = ST.raw_points(S.reading_stream(spark, str(flat), 1))
+    ST.write_points(points, store, "raw", str(tmp_path / "ck2")).awaitTermination()
+
+    everything = spark.createDataFrame(first + second, READING_SCHEMA)
+    want_gaps = {r.seq: r.gap for r in arrival_gaps(everything, block_bits=2).collect()}
+    got_gaps = {r.seq: r.gap for r in S.final_routing(spark.read.parquet(routed_out)).collect()}
+    assert got_gaps == want_gaps
+    # Seq 40 is two days behind seq 30 once seq 30 is in place, not behind seq 20.
+    assert want_gaps[40] == 2 * day + 1800
+    raw = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "etot", "mov1", "w1", "wtot",
+           "twoDaysLateStreamW1", "tenDaysLateStreamW1"]
+    want = metric_points(everything)
+    assert_same_rows(ST.stored_points(spark, store).collect(), want.filter(want.metric.isin(raw)).collect())
