@@ -10,7 +10,6 @@ time-series store keyed by (metric, time, tags) does.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import urllib.request
@@ -100,7 +99,3 @@ def deliver_payloads(
     point.
     """
     payloads.select("payload").foreachPartition(_sender(transport, batch_size, retries, backoff_s))
-
-
-def parse_recorded(line: str) -> dict:
-    return json.loads(line)

@@ -18,19 +18,6 @@ from meterline.operators.lateness import admitted
 from meterline.schema import APPLIANCE_METRICS
 from meterline.sources.readings import is_full
 
-FULL_DAY_METRICS = [
-    "avgTh1",
-    "avgTh2",
-    "sumHvac1",
-    "sumHvac2",
-    "sumMiac1",
-    "sumMiac2",
-    "maxEtot",
-    "sumMov1",
-    "maxWtot",
-]
-
-
 def _z(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0))
 

@@ -19,17 +19,3 @@ def raw_series(full: DataFrame, sensor: str) -> DataFrame:
         seconds_to_ms("timeday").alias("timestamp"),
         F.col(sensor).cast("double").alias("value"),
     )
-
-
-def raw_series_long(full: DataFrame, sensors: list[str] = FULL_READING_SERIES) -> DataFrame:
-    """All raw series at once: ``(home_id, seq, metric, timestamp, value)``.
-
-    A single ``unpivot`` over one scan instead of a union of per-sensor scans.
-    """
-    wide = full.select(
-        "home_id",
-        "seq",
-        seconds_to_ms("timeday").alias("timestamp"),
-        *[F.col(s).cast("double").alias(s) for s in sensors],
-    )
-    return wide.unpivot(["home_id", "seq", "timestamp"], sensors, "metric", "value")

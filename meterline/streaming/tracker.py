@@ -257,7 +257,3 @@ def close_full_days(st: HomeState, name: str, rule: DayRule) -> list[dict]:
 def close_water_days(st: HomeState, name: str, rule: DayRule) -> list[dict]:
     acc = st.water_days.setdefault(name, {})
     return [{"day_n": d, "sumW1": acc.pop(str(d)) / 1_000_000} for d in closed_days(st, name, rule, acc.keys())]
-
-
-def closed_day_numbers(st: HomeState, name: str, rule: DayRule, candidates) -> list[int]:
-    return closed_days(st, name, rule, candidates)

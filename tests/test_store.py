@@ -99,3 +99,31 @@ def test_publish_points_rerun_leaves_store_unchanged(spark, data_root, scratch):
     second = sorted(spark.read.parquet(store).drop("date").collect(), key=repr)
     assert first == second
     assert len(first) == metric_points(spark.read.parquet(readings)).count()
+
+
+def test_ingest_writers(spark, data_root, scratch):
+    from meterline.plans.ingest import decode_message_table, ingest_log_lines
+
+    tables = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(tables, "log_lines.parquet"))
+    homes = spark.read.parquet(os.path.join(tables, "homes.parquet"))
+    readings_out, quarantine = os.path.join(scratch, "log_readings"), os.path.join(scratch, "log_rejects")
+    ingest_log_lines(lines, homes, readings_out, quarantine)
+    stored = spark.read.parquet(readings_out)
+    assert "date" in stored.columns and stored.count() > 0
+    assert stored.filter(F.col("date") != F.to_date(F.timestamp_seconds("timeday"))).count() == 0
+    rejects = spark.read.parquet(quarantine)
+    assert set(rejects.columns) == {"file_name", "line_no", "line", "reason"} and rejects.count() > 0
+
+    messages = spark.read.parquet(os.path.join(tables, "messages.parquet"))
+    decode_message_table(messages, os.path.join(scratch, "msg_readings"), os.path.join(scratch, "msg_rejects"))
+    assert spark.read.parquet(os.path.join(scratch, "msg_readings")).count() > 0
+    assert spark.read.parquet(os.path.join(scratch, "msg_rejects")).select("reason").distinct().count() >= 1
+
+
+def test_publish_covers_every_named_series(spark, data_root):
+    from meterline.plans.publish import metric_points_publish_job
+    from meterline.schema import ALL_METRICS
+
+    names = {r.metric for r in metric_points_publish_job(spark, os.path.join(data_root, "sf0.01")).select("metric").distinct().collect()}
+    assert names == set(ALL_METRICS)
