@@ -102,3 +102,27 @@ def meter_resets(full_days: DataFrame) -> DataFrame:
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def hourly_profile(full: DataFrame, homes: DataFrame) -> DataFrame:
+    """Mean energy per reading by home and hour of the home's own wall clock.
+
+    ``full`` holds distinct full readings (nulls read 0).  The hour is taken
+    at the home's fixed UTC offset; homes unknown to ``homes`` are left out.
+    One row per home and local hour with readings: their count, mean air
+    conditioner energy (hvac1 + hvac2), mean other-appliance energy
+    (miac1 + miac2) and mean first temperature.  A partial aggregate per
+    task keeps a busy home cheap.
+    """
+    offsets = homes.select("home_id", "utc_offset_s")
+    local_hour = F.pmod(F.floor((F.col("timeday") + F.col("utc_offset_s")) / 3600), F.lit(24)).cast("int")
+    return (
+        full.join(offsets, "home_id", "inner")
+        .groupBy("home_id", local_hour.alias("local_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.avg(F.col("hvac1") + F.col("hvac2")).alias("avg_hvac"),
+            F.avg(F.col("miac1") + F.col("miac2")).alias("avg_other"),
+            F.avg("th1").alias("avg_th1"),
+        )
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.quality import meter_resets, missing_full_days, reading_quality, region_balance
+from meterline.operators.quality import hourly_profile, meter_resets, missing_full_days, reading_quality, region_balance
 from meterline.plans.daily import DAILY_REPORT_SQL, daily_report, full_day_report, gapped_readings, load_readings
-from meterline.sources.readings import distinct_readings
+from meterline.plans.raw import FULL_READINGS_SQL
+from meterline.sources.readings import distinct_readings, full_readings
 from meterline.sources.tables import read_table
 
 
@@ -30,6 +31,13 @@ def meter_resets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meter_resets(full_day_report(load_readings(spark, tables_dir)))
 
 
+def hourly_energy_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each home uses energy: per local hour of day, over full readings."""
+    cols = ["home_id", "seq", "timeday", "th1", "hvac1", "hvac2", "miac1", "miac2"]
+    full = full_readings(read_table(spark, tables_dir, "readings").select(*cols))
+    return hourly_profile(full, read_table(spark, tables_dir, "homes"))
+
+
 # The jobs' results stated in SQL (DuckDB, over ``readings`` and ``homes`` views); the tests compare them.
 
 # Per-home quality counts over stored and distinct readings.
@@ -88,3 +96,11 @@ UNION ALL
 SELECT home_id, day, 'wtot', maxWtot, maxWtot - diffMaxWtot, -diffMaxWtot
 FROM ({DAILY_REPORT_SQL}) WHERE diffMaxWtot < 0
 """
+
+# Mean energy per reading by home and local hour.
+HOURLY_ENERGY_PROFILE_SQL = f"""
+SELECT f.home_id, CAST(((floor((f.timeday + h.utc_offset_s) / 3600) % 24) + 24) % 24 AS INTEGER) AS local_hour,
+       count(*) AS n_readings, avg(hvac1 + hvac2) AS avg_hvac, avg(miac1 + miac2) AS avg_other, avg(th1) AS avg_th1
+FROM ({FULL_READINGS_SQL}) f JOIN homes h USING (home_id)
+GROUP BY 1, 2
+"""
