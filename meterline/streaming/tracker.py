@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import json
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,7 +51,7 @@ class DayRule:
 # same home (a queue backlog flushed out of order, a resend of a broken first
 # copy) can still be placed in seq order.  A reading older than all kept ones
 # is taken for a copy of one already processed.  Kept readings are packed
-# (33 bytes each), so the depth costs about 135 kB of state per home.
+# (33 bytes each) and compressed; regular ticks compress several-fold.
 REORDER_DEPTH = 4096
 KEPT_DTYPE = np.dtype(
     [("seq", "<i8"), ("timeday", "<i8"), ("w1", "<f8"), ("gap", "<f8"), ("adm", "?"), ("two", "?"), ("ten", "?")]
@@ -61,13 +62,13 @@ def pack_kept(frame: pd.DataFrame) -> str:
     arr = np.empty(len(frame), dtype=KEPT_DTYPE)
     for name in KEPT_DTYPE.names:
         arr[name] = frame[name].to_numpy(dtype=KEPT_DTYPE[name], na_value=np.nan if KEPT_DTYPE[name].kind == "f" else 0)
-    return base64.b64encode(arr.tobytes()).decode("ascii")
+    return base64.b64encode(zlib.compress(arr.tobytes(), 1)).decode("ascii")
 
 
 def unpack_kept(text: str) -> pd.DataFrame:
     if not text:
         return pd.DataFrame({name: np.array([], dtype=KEPT_DTYPE[name]) for name in KEPT_DTYPE.names})
-    arr = np.frombuffer(base64.b64decode(text), dtype=KEPT_DTYPE)
+    arr = np.frombuffer(zlib.decompress(base64.b64decode(text)), dtype=KEPT_DTYPE)
     return pd.DataFrame({name: arr[name] for name in KEPT_DTYPE.names})
 
 
