@@ -64,6 +64,22 @@ def ingest_messages(
     return _trigger(writer, available_now).start()
 
 
+def quarantine_messages(
+    messages: DataFrame, quarantine_out: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the messages that cannot be decoded, with their reason, per micro-batch.
+
+    Runs beside the point queries on the same source; each batch replaces its
+    own folder, so a re-run batch does not repeat rows.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(writer, available_now).start()
+
+
 def decoded_stream(messages: DataFrame) -> DataFrame:
     """Valid messages as readings, copies left for the per-home tracker to drop."""
     ok = classify_messages(messages).filter(F.col("reason").isNull())

@@ -196,3 +196,14 @@ def test_reading_arriving_after_a_later_one(spark, tmp_path):
            "twoDaysLateStreamW1", "tenDaysLateStreamW1"]
     want = metric_points(everything)
     assert_same_rows(ST.stored_points(spark, store).collect(), want.filter(want.metric.isin(raw)).collect())
+
+
+def test_quarantine_stream(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    landing = str(tmp_path / "landing")
+    land_in_order(spark.read.parquet(f"{tables}/messages.parquet"), landing, 3, order="received_at")
+    out = str(tmp_path / "quarantine")
+    ST.quarantine_messages(S.message_stream(spark, landing, 1), out, str(tmp_path / "ck")).awaitTermination()
+    got = {r.msg_id for r in spark.read.parquet(out).select("msg_id").collect()}
+    want = {r.msg_id for r in ST.rejected_messages(spark.read.parquet(f"{tables}/messages.parquet")).collect()}
+    assert got == want and len(want) > 0
