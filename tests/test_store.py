@@ -46,12 +46,16 @@ def test_purge(spark, scratch):
     store = os.path.join(scratch, "store")
     pts.withColumn("date", F.lit("2024-11-16")).unionByName(
         pts.filter("metric = 'w1'").withColumn("date", F.lit("2024-11-15"))
+    ).unionByName(
+        pts.filter("metric = 'avgTh1'").withColumn("date", F.lit("2024-11-17"))
     ).write.partitionBy("date").parquet(store)
     counts = {r.request_id: r.n_deleted for r in purge_store(spark, store, requests).collect()}
-    assert counts == {10: 3, 11: 0, 12: 0}
+    assert counts == {10: 6, 11: 0, 12: 0}
     after = spark.read.parquet(store)
     assert after.filter("metric = 'avgTh1'").count() == 0
     assert after.filter("date = '2024-11-15'").count() == 2
+    assert after.filter("date = '2024-11-17'").count() == 0
+    assert after.count() == pts.count() + 2 + 3 - 6
 
 
 def test_payloads(spark):
