@@ -115,6 +115,8 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     """
     st.version += 1
     pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
+    if st.last_seq is None or (not pdf.empty and int(pdf["seq"].iloc[0]) > st.last_seq):
+        return _append_in_order(pdf.reset_index(drop=True), st)
     kept = unpack_kept(st.recent)
     if not kept.empty:
         pdf = pdf[~pdf["seq"].isin(kept["seq"])]
@@ -154,6 +156,34 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     return new, corrected
 
 
+def _append_in_order(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The common case: every new reading comes after all processed ones.
+
+    Gaps come from a shift, nothing is corrected, and the kept readings are
+    extended without re-sorting.
+    """
+    prev = pdf["timeday"].shift(1).astype("float64")
+    prev.iloc[0] = np.nan if st.last_t is None else float(st.last_t)
+    pdf = pdf.assign(gap=prev - pdf["timeday"].astype("float64"))
+    adm, two, ten = _gap_flags(pdf["gap"])
+    added = pd.DataFrame(
+        {"seq": pdf["seq"], "timeday": pdf["timeday"], "w1": pdf["w1"], "gap": pdf["gap"], "adm": adm, "two": two, "ten": ten}
+    )
+    kept = unpack_kept(st.recent)
+    both = pd.concat([kept, added], ignore_index=True) if not kept.empty else added
+    if len(both) > REORDER_DEPTH:
+        st.before_t = float(both["timeday"].iloc[-REORDER_DEPTH - 1])
+        st.trimmed = True
+        both = both.iloc[-REORDER_DEPTH:]
+    st.recent = pack_kept(both)
+    st.last_seq = int(pdf["seq"].iloc[-1])
+    st.last_t = int(pdf["timeday"].iloc[-1])
+    corrected = pd.DataFrame(
+        columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
+    )
+    return pdf, corrected
+
+
 def order_batch(pdf: pd.DataFrame, st: HomeState) -> pd.DataFrame:
     """The batch's new readings in seq order with their ``gap``."""
     return merge_batch(pdf, st)[0]
