@@ -1,0 +1,29 @@
+"""Size-checked broadcasts and input spreading."""
+
+from meterline.operators.joins import broadcast_if_small
+from meterline.sources.tables import spread_small_input
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_when_provably_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, max_rows=100), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        unhinted = big.join(broadcast_if_small(big.select("k"), max_rows=100), "k")
+        assert "BroadcastHashJoin" not in _plan(unhinted)
+        assert unhinted.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_small_inputs(spark):
+    one = spark.range(0, 100, numPartitions=1)
+    assert spread_small_input(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_input(many) is many
