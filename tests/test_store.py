@@ -131,3 +131,18 @@ def test_publish_covers_every_named_series(spark, data_root):
 
     names = {r.metric for r in metric_points_publish_job(spark, os.path.join(data_root, "sf0.01")).select("metric").distinct().collect()}
     assert names == set(ALL_METRICS)
+
+
+def test_store_range_read_prunes_partitions(spark, data_root, scratch):
+    from meterline.plans.store import RANGE_END_MS, RANGE_START_MS, read_store_range
+    from meterline.operators.store import range_pivot
+    from meterline.schema import REPORT_METRICS
+
+    points = spark.read.parquet(os.path.join(data_root, "sf0.01", "points.parquet"))
+    store = os.path.join(scratch, "store")
+    write_latest_store(points, store)
+    got = read_store_range(spark, store, REPORT_METRICS, RANGE_START_MS, RANGE_END_MS)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    want = range_pivot(points, REPORT_METRICS, RANGE_START_MS, RANGE_END_MS)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
