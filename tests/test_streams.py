@@ -207,3 +207,15 @@ def test_quarantine_stream(spark, data_root, tmp_path):
     got = {r.msg_id for r in spark.read.parquet(out).select("msg_id").collect()}
     want = {r.msg_id for r in ST.rejected_messages(spark.read.parquet(f"{tables}/messages.parquet")).collect()}
     assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_report_and_water_hold_for_other_batch_cuts(spark, data_root, tmp_path, n_files):
+    tables = os.path.join(data_root, "sf0.001")
+    folder = str(tmp_path / "landing")
+    land_in_order(spark.read.parquet(f"{tables}/readings.parquet"), folder, n_files)
+    for name in ("daily_report", "daily_water"):
+        job, sql = CASES[name]
+        out = str(tmp_path / name)
+        S.run_append(job(S.reading_stream(spark, folder, 1)), out, str(tmp_path / f"ck-{name}")).awaitTermination()
+        assert_same_rows(spark.read.parquet(out).collect(), duck(tables).execute(sql).fetchall())
