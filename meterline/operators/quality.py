@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import utc_day
@@ -126,3 +126,38 @@ def hourly_profile(full: DataFrame, homes: DataFrame) -> DataFrame:
             F.avg("th1").alias("avg_th1"),
         )
     )
+
+
+def leak_alert_days(report: DataFrame, spread_factor: float = 3.0, min_days: int = 3) -> DataFrame:
+    """Days in runs where a home's water residual stays well above its usual level.
+
+    ``report`` holds one row per home and day with the water residual
+    ``aggDiffWto_DayW1`` (meter delta minus admitted water use).  Meter and
+    sensor units differ from home to home, so no fixed threshold fits: each
+    home's usual level is the median of its residuals and its spread the
+    median absolute deviation from that median.  A day is high when its
+    residual exceeds ``usual + spread_factor * spread``; high days on
+    consecutive calendar dates form a run, and days of runs at least
+    ``min_days`` long are returned with the run's first day and length.
+
+    Every step is a window partitioned by ``home_id`` over the daily table,
+    which the report already arrives hash-partitioned by, so nothing is
+    shuffled again; a home's window holds at most one row per calendar day,
+    however many readings the home sent.
+    """
+    home = Window.partitionBy("home_id")
+    residuals = report.filter(F.col("aggDiffWto_DayW1").isNotNull()).select(
+        "home_id", "day", F.col("aggDiffWto_DayW1").alias("residual")
+    )
+    with_usual = residuals.withColumn("usual", F.median("residual").over(home))
+    with_spread = with_usual.withColumn("spread", F.median(F.abs(F.col("residual") - F.col("usual"))).over(home))
+    high = with_spread.filter(F.col("residual") > F.col("usual") + F.lit(spread_factor) * F.col("spread"))
+    # Consecutive dates minus their rank among the home's high days share one value per run.
+    keyed = high.withColumn("_run", F.date_sub("day", F.row_number().over(home.orderBy("day"))))
+    run = Window.partitionBy("home_id", "_run")
+    return (
+        keyed.withColumn("run_start", F.min("day").over(run))
+        .withColumn("run_days", F.count(F.lit(1)).over(run))
+        .filter(F.col("run_days") >= min_days)
+        .select("home_id", "day", "residual", "usual", "spread", "run_start", "run_days")
+    )

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.quality import hourly_profile, meter_resets, missing_full_days, reading_quality, region_balance
+from meterline.operators.quality import (
+    hourly_profile,
+    leak_alert_days,
+    meter_resets,
+    missing_full_days,
+    reading_quality,
+    region_balance,
+)
 from meterline.plans.daily import DAILY_REPORT_SQL, daily_report, full_day_report, gapped_readings, load_readings
 from meterline.plans.raw import FULL_READINGS_SQL
 from meterline.sources.readings import distinct_readings, full_readings
@@ -38,6 +45,11 @@ def hourly_energy_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_profile(full, read_table(spark, tables_dir, "homes"))
 
 
+def leak_alert_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leak signal: runs of three or more days of water residual far above the home's usual level."""
+    return leak_alert_days(daily_report(load_readings(spark, tables_dir)))
+
+
 # The jobs' results stated in SQL (DuckDB, over ``readings`` and ``homes`` views); the tests compare them.
 
 # Per-home quality counts over stored and distinct readings.
@@ -104,3 +116,23 @@ SELECT f.home_id, CAST(((floor((f.timeday + h.utc_offset_s) / 3600) % 24) + 24)
 FROM ({FULL_READINGS_SQL}) f JOIN homes h USING (home_id)
 GROUP BY 1, 2
 """
+
+# High water-residual days (above median + 3 median absolute deviations) in runs of 3 or more dates.
+LEAK_ALERT_DAYS_SQL = f"""
+WITH r AS (
+    SELECT home_id, day, aggDiffWto_DayW1 AS residual
+    FROM ({DAILY_REPORT_SQL}) WHERE aggDiffWto_DayW1 IS NOT NULL
+),
+u AS (SELECT *, median(residual) OVER (PARTITION BY home_id) AS usual FROM r),
+s AS (SELECT *, median(abs(residual - usual)) OVER (PARTITION BY home_id) AS spread FROM u),
+k AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY home_id ORDER BY day) AS INTEGER) AS run_key
+    FROM s WHERE residual > usual + 3 * spread
+),
+g AS (
+    SELECT *, min(day) OVER (PARTITION BY home_id, run_key) AS run_start,
+           count(*) OVER (PARTITION BY home_id, run_key) AS run_days
+    FROM k
+)
+SELECT home_id, day, residual, usual, spread, run_start, run_days FROM g WHERE run_days >= 3
+"""
