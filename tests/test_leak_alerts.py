@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import statistics
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from meterline.operators.quality import leak_alert_days
 from meterline.plans import daily, fleet
 
@@ -84,3 +87,23 @@ def test_leak_alerts_shuffle_nothing_beyond_the_report(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     report = daily.daily_report(daily.load_readings(spark, tables))
     assert _exchanges(fleet.leak_alert_days_job(spark, tables)) == _exchanges(report)
+
+
+_day_rows = st.lists(
+    st.tuples(
+        st.integers(1, 3),
+        st.integers(0, 40),
+        st.one_of(st.none(), st.integers(-5, 5), st.integers(40, 60)),
+    ),
+    max_size=60,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_day_rows, min_days=st.integers(1, 4))
+def test_leak_alerts_match_brute_force_on_generated_days(spark, rows, min_days):
+    rows = [(h, _day(i), None if v is None else float(v)) for h, i, v in rows]
+    report = spark.createDataFrame(rows, "home_id long, day date, aggDiffWto_DayW1 double")
+    got = sorted(tuple(r) for r in leak_alert_days(report, min_days=min_days).collect())
+    assert got == _brute_force(rows, min_days=min_days)
