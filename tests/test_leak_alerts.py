@@ -107,3 +107,19 @@ def test_leak_alerts_match_brute_force_on_generated_days(spark, rows, min_days):
     report = spark.createDataFrame(rows, "home_id long, day date, aggDiffWto_DayW1 double")
     got = sorted(tuple(r) for r in leak_alert_days(report, min_days=min_days).collect())
     assert got == _brute_force(rows, min_days=min_days)
+
+
+def test_leak_alerts_from_the_stored_report_equal_the_job(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    report_path = os.path.join(scratch, "report")
+    daily.write_daily_report(spark, os.path.join(tables, "readings.parquet"), report_path)
+    from_table = fleet.leak_alerts_from_report(spark, report_path)
+    stored = spark.read.parquet(report_path).select("home_id", "day", "aggDiffWto_DayW1")
+    home = stored.filter("aggDiffWto_DayW1 IS NOT NULL").select("home_id").first().home_id
+    # A leak made up for the test: four huge residuals on fresh dates after one stored home's history.
+    leak = spark.createDataFrame(
+        [(home, dt.date(2031, 1, d), 1.0e6) for d in range(1, 5)], "home_id long, day date, aggDiffWto_DayW1 double"
+    )
+    assert sorted(from_table.collect()) == sorted(fleet.leak_alert_days_job(spark, tables).collect())
+    flagged = leak_alert_days(stored.unionByName(leak)).filter("day >= '2031-01-01'")
+    assert flagged.count() == 4
