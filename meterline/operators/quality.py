@@ -139,6 +139,8 @@ def leak_alert_days(report: DataFrame, spread_factor: float = 3.0, min_days: int
     residual exceeds ``usual + spread_factor * spread``; high days on
     consecutive calendar dates form a run, and days of runs at least
     ``min_days`` long are returned with the run's first day and length.
+    A home whose residuals are mostly one value has zero spread, so any day
+    above that value is high there.
 
     Every step is a window partitioned by ``home_id`` over the daily table,
     which the report already arrives hash-partitioned by, so nothing is
