@@ -123,3 +123,11 @@ def test_leak_alerts_from_the_stored_report_equal_the_job(spark, data_root, scra
     assert sorted(from_table.collect()) == sorted(fleet.leak_alert_days_job(spark, tables).collect())
     flagged = leak_alert_days(stored.unionByName(leak)).filter("day >= '2031-01-01'")
     assert flagged.count() == 4
+
+
+def test_leak_alerts_do_not_depend_on_input_partitioning(spark):
+    rows = _rows()
+    report = spark.createDataFrame(rows, "home_id long, day date, aggDiffWto_DayW1 double")
+    want = sorted(tuple(r) for r in leak_alert_days(report).collect())
+    for shuffled in (report.repartition(7, "day"), report.repartition(1), report.repartitionByRange(5, "day")):
+        assert sorted(tuple(r) for r in leak_alert_days(shuffled).collect()) == want
