@@ -142,9 +142,10 @@ def leak_alert_days(report: DataFrame, spread_factor: float = 3.0, min_days: int
     A home whose residuals are mostly one value has zero spread, so any day
     above that value is high there.
 
-    Every step is a window partitioned by ``home_id`` over the daily table,
-    which the report already arrives hash-partitioned by, so nothing is
-    shuffled again; a home's window holds at most one row per calendar day,
+    Every step is a window partitioned by ``home_id`` over the daily table.
+    A report computed by ``daily_report`` already arrives hash-partitioned
+    by ``home_id``, so nothing is shuffled again; other input is shuffled
+    once by home.  A home's window holds at most one row per calendar day,
     however many readings the home sent.
     """
     home = Window.partitionBy("home_id")

@@ -54,8 +54,8 @@ def leak_alerts_from_report(spark: SparkSession, report_path: str) -> DataFrame:
     """Leak alerts over a stored daily report (as ``write_daily_report`` lays it out).
 
     Reads only the home, day and water-residual columns of the table, so a
-    daily alert run costs a scan of one column family and a shuffle of the
-    daily rows by home, not a pass over the readings.
+    daily alert run costs a three-column scan and one shuffle of the daily
+    rows by home, not a pass over the readings.
     """
     report = spark.read.parquet(report_path).select("home_id", "day", "aggDiffWto_DayW1")
     return leak_alert_days(report)
