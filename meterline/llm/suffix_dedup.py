@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import blocks as bl
 from meterline.llm.rows import extended_batch, extended_schema
-from meterline.llm.textcodes import BYTE_CODES, PrefixHashes, covered, mixed, text_buffer
+from meterline.llm.textcodes import BYTE_CODES, PrefixHashes, covered, cut_texts, mixed, text_buffer
 from meterline.sources.tables import read_table
 
 LENGTH = 200
@@ -125,24 +125,6 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     return told.mapInArrow(cut, extended_schema(docs.schema, "kept binary, removed array<struct<start:long,end:long>>"))
 
 
-def cut_texts(text: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> dict[str, pa.Array]:
-    """The remaining bytes of each text, and the stretches removed, counted from the text's start."""
-    stay = ~gone
-    left = np.concatenate([[0], np.cumsum(stay)])[offsets]
-    edge = np.zeros(len(text) + 1, bool)
-    edge[offsets] = True
-    n = len(text)
-    opens = np.flatnonzero(gone & (np.concatenate([[True], stay])[:n] | edge[:n]))
-    closes = np.flatnonzero(gone & (np.concatenate([stay, [True]])[1:] | edge[1:])) + 1
-    base = offsets[np.searchsorted(offsets, opens, side="right") - 1]
-    spans = pa.StructArray.from_arrays([pa.array(opens - base), pa.array(closes - base)], names=["start", "end"])
-    kept = pa.Array.from_buffers(
-        pa.binary(), len(offsets) - 1, [None, pa.py_buffer(left.astype(np.int32)), pa.py_buffer(text[stay])]
-    )
-    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(opens, offsets).astype(np.int32)), spans)
-    return {"kept": kept, "removed": lists}
-
-
 def suffix_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that repeated 200-byte strings cover, with a digest of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
