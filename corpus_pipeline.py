@@ -1 +1,81 @@
-"""Clean and pack a corpus of documents for training."""
+"""Clean a corpus of documents and pack it into training sequences.
+
+Each stage takes the documents that the one before it left, and returns
+documents with the same columns; the last returns sequences.  ``run`` applies
+all stages to the ``documents`` table of a folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterline.llm.decontamination import find_benchmark_passages
+from meterline.llm.near_dedup import near_duplicate_groups
+from meterline.llm.packing import pack_documents, same_text
+from meterline.llm.suffix_dedup import remove_repeats
+from meterline.llm.toxicity import score_toxicity, toxicity_labels
+from meterline.session import scratch_path
+from meterline.sources.tables import read_table
+
+
+def with_text(docs: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The documents' columns with a new text and its length."""
+    changed = docs.withColumn("text", text)
+    if "n_chars" in columns:
+        changed = changed.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    return changed.select(*columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity classifier doesn't reject."""
+    training = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, training, toxicity_labels(spark, sf_dir))
+    return scored.where("predicted = 0").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of rows with the same id and text one stays.
+    """
+    others = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
+    digest = docs.join(others, "doc_id", "left_anti").withColumn("_digest", F.xxhash64("text"))
+    return digest.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the byte strings that occur more than once; characters cut in two go too."""
+    cut = remove_repeats(docs)
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    return with_text(cut, docs.columns, F.when(F.size("removed") > 0, whole).otherwise(F.col("text")))
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of the benchmark."""
+    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
+    return with_text(found, docs.columns, F.col("clean"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Training sequences with the ids of their documents."""
+    return pack_documents(docs, same_text())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_strings", cut_repeats),
+    ("benchmark_passages", cut_benchmark_passages),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents; each result is written and read again."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

@@ -22,10 +22,10 @@ from meterline.llm.textcodes import NOT_ALPHANUMERIC, U, Words
 from meterline.sources.tables import read_table
 
 TEXTS_PER_LABEL = 4000
-LEXICON_WORDS, LEAST_TEXTS = 200, 3
+LEXICON_WORDS, LEAST_TEXTS = 200, 5
 #: A word of the lexicon is so many times as frequent in toxic texts.
 TIMES_AS_OFTEN = 6
-ROUNDS, RIDGE = 10, 0.3
+ROUNDS, RIDGE = 10, 1.0
 
 
 def distinct_words(column: pa.Array) -> list[np.ndarray]:
