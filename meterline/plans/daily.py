@@ -30,7 +30,7 @@ from meterline.operators.rollup import (
     with_meter_deltas,
 )
 from meterline.schema import REPORT_METRICS
-from meterline.sources.readings import all_reading_columns, distinct_readings
+from meterline.sources.readings import all_reading_columns, distinct_readings, only_full
 from meterline.sources.tables import clustered, read_table
 
 REPORT_COLUMNS = ["home_id", "day", *REPORT_METRICS]
@@ -61,7 +61,7 @@ def full_day_report(readings: DataFrame) -> DataFrame:
 
     Needs no arrival order, so it skips the gap scan entirely.
     """
-    return with_meter_deltas(daily_full_metrics(distinct_readings(readings)))
+    return with_meter_deltas(daily_full_metrics(distinct_readings(only_full(readings))))
 
 
 def admitted_water_by_day(readings: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
@@ -198,7 +198,8 @@ def backfill_daily_report(
     """Recompute ``[start, end]`` and replace only those day partitions.
 
     Uses dynamic partition overwrite, so other days stay untouched and a
-    rerun writes the same files' contents again.
+    rerun writes the same files' contents again.  A stored day of the range
+    that has no rows any more is overwritten with none.
     """
     rows = report_for_days(spark.read.parquet(readings_path), start, end)
     (
@@ -208,6 +209,11 @@ def backfill_daily_report(
         .partitionBy("day")
         .parquet(report_path)
     )
+    # The write above leaves out days without rows; there are at most as many as the range has.
+    stored = spark.read.parquet(report_path).filter(F.col("day").between(F.lit(start), F.lit(end)))
+    kept = [r.day for r in rows.select("day").distinct().collect()]
+    for r in stored.filter(~F.col("day").isin(kept)).select("day").distinct().collect():
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{report_path}/day={r.day}")
 
 
 # The results of the jobs above stated in SQL (DuckDB, over a ``readings`` view); the tests compare them.

@@ -19,11 +19,11 @@ from meterline.sources.logs import (
     rejected_lines,
 )
 from meterline.sources.messages import decode_messages, rejected_messages
-from meterline.sources.tables import clustered, read_table, spread_small_input
+from meterline.sources.tables import clustered, read_table
 
 
 def _log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, "log_lines"))
+    return read_table(spark, tables_dir, "log_lines")
 
 
 def event_log_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def log_to_message_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_decode_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_messages(spread_small_input(read_table(spark, tables_dir, "messages")))
+    return decode_messages(read_table(spark, tables_dir, "messages"))
 
 
 def ingest_log_lines(lines: DataFrame, homes: DataFrame, readings_out: str, quarantine_out: str) -> None:

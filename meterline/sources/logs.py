@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import utc_day
 from meterline.functions.timeparse import local_wall_time_to_epoch
-from meterline.sources.messages import parse_body, sensor_values
+from meterline.schema import SENSORS
+from meterline.sources.messages import has_bad_sensor, is_json_object, parse_body, sensor_values
 
 HOME_IN_FILE_NAME = r"home_id=([0-9]+)"
 
@@ -117,13 +118,15 @@ def _arrival_seq(entries: DataFrame) -> DataFrame:
 def classify_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """Timed entries with the parsed body ``_p`` and a ``reason`` when rejected."""
     timed = entry_times(entries, homes)
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = is_json_object("body")
+    parsed = timed.withColumn("_p", F.when(is_object, parse_body(F.col("body"))))
     reason = (
         F.when(F.col("utc_offset_s").isNull(), F.lit("home not in homes"))
         .when(F.col("timeday").isNull(), F.lit("invalid wall time"))
         .when(~is_object, F.lit("body is not a JSON object"))
+        .when(has_bad_sensor("_p"), F.lit("a sensor is not a number in range"))
     )
-    return timed.withColumn("reason", reason).withColumn("_p", F.when(is_object, parse_body(F.col("body"))))
+    return parsed.withColumn("reason", reason)
 
 
 def log_readings(entries: DataFrame, homes: DataFrame) -> DataFrame:
@@ -159,17 +162,15 @@ def log_messages(entries: DataFrame, homes: DataFrame) -> DataFrame:
 
     The body holds ``timeday`` as a quoted string of epoch seconds,
     ``home_id`` as a number, ``seq`` (arrival order) and exactly the sensor
-    fields present in the entry: absent fields stay absent, so sparse late
-    entries stay sparse.
+    fields present in the entry, with their numbers as written: absent fields
+    stay absent, so sparse late entries stay sparse.
     """
     ok = classify_entries(_arrival_seq(entries), homes).filter(F.col("reason").isNull())
-    body = F.to_json(
-        F.struct(
-            F.col("timeday").cast("string").alias("timeday"),
-            F.col("home_id"),
-            F.col("seq"),
-            *sensor_values("_p", fill_zero=False),
-        )
+    sensors = [F.concat(F.lit(f',"{s}":'), F.col(f"_p.{s}")) for s in SENSORS]
+    body = F.concat(
+        F.format_string('{"timeday":"%d","home_id":%d,"seq":%d', "timeday", "home_id", "seq"),
+        F.concat_ws("", *sensors),  # leaves absent sensors out
+        F.lit("}"),
     )
     return ok.select("home_id", "file_name", "line_no", body.alias("body"))
 

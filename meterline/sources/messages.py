@@ -1,9 +1,10 @@
 """Queue messages: JSON bodies decoded into typed readings.
 
-A body is valid when, ignoring surrounding white space, it is a JSON object
-whose ``timeday`` is an integer or a string holding only an integer.  Sensor
-fields may be integers or decimals; unknown fields are ignored; absent or
-null sensors read 0.  Redeliveries (same ``msg_id``) and resends (new
+A body is valid when, ignoring surrounding white space, it is one JSON object
+and nothing else, its ``timeday`` is an integer or a string holding only an
+integer, and each sensor is a number that its column can hold.  Sensor
+fields may be integers or decimals, quoted or not; unknown fields are
+ignored; absent or null sensors read 0.  Redeliveries (same ``msg_id``) and resends (new
 ``msg_id``, same ``seq``) carry the same reading and collapse to one row per
 ``(home_id, seq)``.  Invalid bodies go to a rejects table with a reason.
 """
@@ -16,14 +17,17 @@ from pyspark.sql import types as T
 
 from meterline.schema import READING_COLUMNS, SENSOR_TYPES, SENSORS
 
-# Sensors are read as doubles so integers and decimals both decode; the
-# time is read as text so a quoted and a bare integer decode alike.
+# Fields are read as text, so that quoted and bare numbers decode alike and a
+# value that fits no column can be told from an absent one.
 BODY_SCHEMA = T.StructType(
     [T.StructField("timeday", T.StringType(), True)]
-    + [T.StructField(s, T.DoubleType(), True) for s in SENSORS]
+    + [T.StructField(s, T.StringType(), True) for s in SENSORS]
 )
 
-INTEGER_TEXT = r"^-?[0-9]{1,18}$"
+INTEGER_TEXT = r"^-?[0-9]+$"
+
+# Times of the years 1 to 9999, in epoch seconds.
+FIRST_TIME, LAST_TIME = -62_135_596_800, 253_402_300_799
 
 # Characters Java's regular-expression class \s counts as white space.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -39,13 +43,36 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, BODY_SCHEMA)
 
 
+def is_json_object(body: str | Column) -> Column:
+    """The text is a JSON object with nothing after it.
+
+    JSON functions stop at the end of the first value; a marker placed behind
+    the body is found only if the body was that value.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    marked = F.get_json_object(F.concat(F.lit("["), c, F.lit(',"~end~"]')), "$[1]")
+    return F.json_object_keys(c).isNotNull() & F.coalesce(marked == "~end~", F.lit(False))
+
+
+def sensor_value(parsed: str, sensor: str) -> Column:
+    """A sensor's number in its column's type; null if absent or if it doesn't fit."""
+    v = F.col(f"{parsed}.{sensor}").try_cast("double")
+    return F.when(F.abs(v) < float("inf"), v.try_cast(SENSOR_TYPES[sensor]))
+
+
+def has_bad_sensor(parsed: str) -> Column:
+    """Some sensor is present but no number that its column can hold."""
+    bad = F.lit(False)
+    for s in SENSORS:
+        bad = bad | (F.col(f"{parsed}.{s}").isNotNull() & sensor_value(parsed, s).isNull())
+    return bad
+
+
 def sensor_values(parsed: str, *, fill_zero: bool) -> list[Column]:
     """Sensor columns of a parsed body cast to reading types."""
     out = []
     for s, dtype in SENSOR_TYPES.items():
-        v = F.col(f"{parsed}.{s}")
-        if not isinstance(dtype, T.DoubleType):
-            v = v.cast(dtype)
+        v = sensor_value(parsed, s)
         if fill_zero:
             v = F.coalesce(v, F.lit(0).cast(dtype))
         out.append(v.alias(s))
@@ -55,18 +82,18 @@ def sensor_values(parsed: str, *, fill_zero: bool) -> list[Column]:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``_p`` (parsed body), ``timeday`` and ``reason`` (null if valid)."""
     b = trimmed("body")
-    is_object = F.json_object_keys(b).isNotNull()
+    is_object = is_json_object(b)
     parsed = messages.withColumn("_b", b).withColumn("_p", F.when(is_object, parse_body(F.col("_b"))))
     td = F.col("_p.timeday")
-    td_ok = td.rlike(INTEGER_TEXT)
+    seconds = td.try_cast("long")
     reason = (
         F.when(~is_object, F.lit("body is not a JSON object"))
         .when(td.isNull(), F.lit("timeday missing"))
-        .when(~td_ok, F.lit("timeday is not an integer"))
-    )
-    return parsed.withColumn("reason", reason).withColumn(
-        "timeday", F.when(td_ok, td.cast("long"))
+        .when(~td.rlike(INTEGER_TEXT), F.lit("timeday is not an integer"))
+        .when(~F.coalesce(seconds.between(FIRST_TIME, LAST_TIME), F.lit(False)), F.lit("timeday out of range"))
+        .when(has_bad_sensor("_p"), F.lit("a sensor is not a number in range"))
     )
+    return parsed.withColumn("reason", reason).withColumn("timeday", F.when(F.col("reason").isNull(), seconds))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -40,6 +40,15 @@ def is_full(th1: str | Column = "th1") -> Column:
     return F.coalesce(c, F.lit(0)) > 0
 
 
+def only_full(readings: DataFrame) -> DataFrame:
+    """Stored rows of full readings.
+
+    Copies of a reading are equal, so this may come before they are removed;
+    the filter then reaches the Parquet scan.
+    """
+    return readings.filter(F.col("th1") > 0)
+
+
 def is_sparse() -> Column:
     """A sparse row carries only the water sensor; the others are null."""
     cond = None
@@ -57,7 +66,7 @@ def full_readings(readings: DataFrame) -> DataFrame:
     Works on any column subset that includes ``home_id``, ``seq`` and
     ``th1``, so a job reads only the columns it needs.
     """
-    return filled_readings(distinct_readings(readings).filter(is_full()))
+    return filled_readings(distinct_readings(only_full(readings)))
 
 
 def all_reading_columns(readings: DataFrame) -> DataFrame:

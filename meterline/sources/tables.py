@@ -25,17 +25,3 @@ def clustered(df: DataFrame, partition_col: str, *more: str) -> DataFrame:
     from a sample, so a large partition value is spread over several tasks.
     """
     return df.repartitionByRange(partition_col, *more)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that came in as fewer splits than the cluster has cores.
-
-    A small table stored as one file is read by one task; for CPU-heavy
-    per-row work (JSON and pattern parsing) a round-robin repartition lets
-    every core take part.  A large input already has more splits than cores
-    and is returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,11 +1,10 @@
 """Per-home stream state: arrival gaps and home-days that close on event time.
 
 Each home's rows arrive in ``seq`` order; a micro-batch may cut anywhere.
-The tracker keeps, per home, only what the next batch needs: the last
-``seq`` and event time (for copies and gaps), the highest event time seen by
-each closing rule, the accumulators of days still open, and the previous
-closed day's meter maxima.  Open days are the few days near the home's
-newest event time, so the state stays a handful of numbers per home.
+The tracker keeps, per home, the highest event time seen by each closing
+rule, the accumulators of days still open, the previous closed day's meter
+maxima, and all readings' times in packed form, so that no reading is lost
+however far out of order it arrives.
 
 A day closes for a home when a row of that home (of the kind the rule
 watches) arrives with an event time at least ``delay`` after the day's end.
@@ -47,12 +46,10 @@ class DayRule:
     delay_s: int
 
 
-# Readings kept per home so that a reading arriving after later ones of the
-# same home (a queue backlog flushed out of order, a resend of a broken first
-# copy) can still be placed in seq order.  A reading older than all kept ones
-# is taken for a copy of one already processed.  Kept readings are packed
+# Readings are kept per home so that one arriving after later ones of the same
+# home (a queue backlog flushed out of order, a resend of a broken first copy)
+# can still be placed in seq order, however late it comes.  They are packed
 # (33 bytes each) and compressed; regular ticks compress several-fold.
-REORDER_DEPTH = 4096
 KEPT_DTYPE = np.dtype(
     [("seq", "<i8"), ("timeday", "<i8"), ("w1", "<f8"), ("gap", "<f8"), ("adm", "?"), ("two", "?"), ("ten", "?")]
 )
@@ -77,8 +74,6 @@ class HomeState:
     last_seq: int | None = None
     last_t: int | None = None
     recent: str = ""  # packed kept readings (KEPT_DTYPE) in seq order
-    before_t: float | None = None  # time of the reading just before recent[0]
-    trimmed: bool = False  # whether older readings were dropped from recent
     version: int = 0
     hwm: dict = field(default_factory=dict)  # rule name -> highest watched time
     full_days: dict = field(default_factory=dict)  # rule -> {day: [n, sums..., maxes...]}
@@ -120,8 +115,6 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     kept = unpack_kept(st.recent)
     if not kept.empty:
         pdf = pdf[~pdf["seq"].isin(kept["seq"])]
-        if st.trimmed:
-            pdf = pdf[pdf["seq"] > int(kept["seq"].iloc[0])]
     pdf = pdf.reset_index(drop=True)
     empty_corr = pd.DataFrame(
         columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
@@ -133,7 +126,6 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
     both = pd.concat(parts + [pdf[cols].assign(_new=True)], ignore_index=True)
     both = both.sort_values("seq", kind="stable").reset_index(drop=True)
     prev = both["timeday"].shift(1).astype("float64")
-    prev.iloc[0] = np.nan if st.before_t is None else float(st.before_t)
     both["gap"] = prev - both["timeday"].astype("float64")
     adm, two, ten = _gap_flags(both["gap"])
     both["adm"], both["two"], both["ten"] = adm, two, ten
@@ -146,11 +138,7 @@ def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.Data
         columns={"adm_was": "was_admitted", "two_was": "was_two_day_late", "ten_was": "was_ten_day_late"}
     )[["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]]
 
-    tail = both.iloc[-REORDER_DEPTH:]
-    if len(both) > REORDER_DEPTH:
-        st.before_t = float(both["timeday"].iloc[-REORDER_DEPTH - 1])
-        st.trimmed = True
-    st.recent = pack_kept(tail)
+    st.recent = pack_kept(both)
     st.last_seq = int(both["seq"].iloc[-1])
     st.last_t = int(both["timeday"].iloc[-1])
     return new, corrected
@@ -171,10 +159,6 @@ def _append_in_order(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd
     )
     kept = unpack_kept(st.recent)
     both = pd.concat([kept, added], ignore_index=True) if not kept.empty else added
-    if len(both) > REORDER_DEPTH:
-        st.before_t = float(both["timeday"].iloc[-REORDER_DEPTH - 1])
-        st.trimmed = True
-        both = both.iloc[-REORDER_DEPTH:]
     st.recent = pack_kept(both)
     st.last_seq = int(pdf["seq"].iloc[-1])
     st.last_t = int(pdf["timeday"].iloc[-1])

@@ -95,3 +95,20 @@ def test_unknown_home_is_rejected(spark):
     )
     homes = spark.createDataFrame([(42, 0)], "home_id long, utc_offset_s int")
     assert log_readings(log_entries(lines), homes).count() == 0
+
+
+def test_bad_numbers_and_trailing_text_are_rejected(spark):
+    # Deliberately broken bodies, made up for the test.
+    good = '{"timeday":"1731735900","th1":"18","w1":0.31}'
+    bodies = [
+        (1, good),
+        (2, good + " junk"),
+        (3, good + good),
+        (4, '{"timeday":"1731735900","th1":3000000000}'),
+        (5, '{"timeday":"99999999999999999","th1":18}'),
+        (6, '{"timeday":"99999999999999999999999","th1":18}'),
+        (7, '{"timeday":"1731735900","th1":"warm"}'),
+    ]
+    df = _messages(spark, bodies)
+    assert [(r.seq, r.th1, r.w1) for r in decode_messages(df).collect()] == [(1, 18, 0.31)]
+    assert sorted(r.seq for r in rejected_messages(df).collect()) == [2, 3, 4, 5, 6, 7]

@@ -1,8 +1,10 @@
 """Physical plans of the batch jobs: JVM-only, no single-partition exchange, pruned scans."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans import daily, fleet, ingest, late, publish, raw, store
 
@@ -43,3 +45,23 @@ def test_range_filters_reach_the_scan(spark, data_root):
     plan = _plan(store.store_range_pivot_job(spark, os.path.join(data_root, "sf0.001")))
     pushed = plan.split("PushedFilters: ")[1].split("]")[0]
     assert "metric" in pushed and "timestamp" in pushed
+
+
+def test_full_reading_filter_reaches_the_scan(spark, data_root):
+    for job in (raw.raw_th1_job, daily.daily_avg_th1_job):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThan(th1,0)" in plan
+
+
+def test_backfill_clears_a_day_that_lost_its_readings(spark, data_root, scratch):
+    readings = daily.load_readings(spark, f"{data_root}/sf0.001")
+    first, last = dt.date(2024, 6, 9), dt.date(2024, 6, 11)
+    source, report = f"{scratch}/readings", f"{scratch}/report"
+    readings.write.parquet(source)
+    before = {r.day for r in daily.write_daily_report(spark, source, report).select("day").distinct().collect()}
+    gone = dt.date(2024, 6, 10)
+    assert gone in before
+    fewer = f"{scratch}/fewer"
+    readings.where(F.to_date("ts") != F.lit(gone)).write.parquet(fewer)
+    daily.backfill_daily_report(spark, fewer, report, first, last)
+    assert {r.day for r in spark.read.parquet(report).select("day").distinct().collect()} == before - {gone}

@@ -41,3 +41,13 @@ def test_any_arrival_order_gives_seq_order_gaps(readings, rnd, n_batches):
                 final[int(r.seq)] = None if pd.isna(r.gap) else float(r.gap)
         state = st_.dumps()
     assert final == _brute(readings)
+
+
+def test_half_of_a_long_history_arriving_late_is_kept():
+    n = 12_000
+    rows = pd.DataFrame({"seq": range(n), "timeday": [900 * i for i in range(n)], "w1": 0.0})
+    state = HomeState()
+    newer, _ = merge_batch(rows.iloc[n // 2 :].copy(), state)
+    older, corrected = merge_batch(rows.iloc[: n // 2].copy(), state)
+    assert len(newer) + len(older) == n
+    assert corrected["seq"].tolist() == [n // 2]
