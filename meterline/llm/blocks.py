@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from meterline.llm.textcodes import small_batches
 from meterline.session import checkpoint_root
 
-BLOCK_BYTES = 1 << 21
-RANGE_BYTES = 1 << 25
-LEAST_RANGES = 32
+BLOCK_BYTES = 1 << 20
+RANGE_BYTES = 1 << 24
+LEAST_RANGES = 96
 
 #: One row per block and range of hashes: the entries are one or two arrays of 64-bit values.
 RUN_SCHEMA = "hash_range int, block long, hashes binary, seconds binary"
