@@ -6,14 +6,11 @@
   invalid messages.  The readings table itself is the de-duplication state:
   only the date partitions the batch touches are read, so the check stays
   proportional to the batch.
-* ``publish_raw_points``: raw series and both late feeds, written as points
-  the moment each message arrives.
-* ``publish_daily_points``: the fourteen daily figures of each home-day
-  once it closes (three days after it ends).
-
-Point writes go to ``<store>/query=<name>/batch_id=<id>`` with overwrite, so
-a re-run micro-batch replaces its own output and never duplicates it;
-readers resolve repeated points to the latest write.
+* ``publish_points``: all 26 series, the daily figures once their day closes
+  (three days after it ends).
+* ``publish_raw_points``: raw series and both late feeds only.
+
+``streaming.live`` says how points are worked out and stored.
 """
 
 from __future__ import annotations
@@ -23,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.columns import day_end_ms, seconds_to_ms, utc_day
+from meterline.functions.columns import utc_day
 from meterline.operators.series import FULL_READING_SERIES
 from meterline.operators.delivery import Transport, deliver_payloads
-from meterline.operators.store import latest_points, put_payload_column
+from meterline.operators.store import put_payload_column
 from meterline.schema import READING_COLUMNS, REPORT_METRICS
 from meterline.sources.messages import classify_messages, decode_messages, rejected_messages, sensor_values
 from meterline.plans.ingest import MESSAGE_DECODE_BATCH_SQL
 from meterline.plans.publish import METRIC_POINTS_PUBLISH_SQL
-from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL, daily_report, routed_readings
+from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL
+from meterline.streaming.live import publish_batch
 
 
 def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
@@ -81,79 +79,37 @@ def quarantine_messages(
 
 
 def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Valid messages as readings, copies left for the per-home tracker to drop."""
+    """Valid messages as readings, copies included."""
     ok = classify_messages(messages).filter(F.col("reason").isNull())
     return ok.select(
         "home_id", "seq", "timeday", F.timestamp_seconds("timeday").alias("ts"), *sensor_values("_p", fill_zero=False)
     ).select(*READING_COLUMNS)
 
 
-def raw_points(readings: DataFrame) -> DataFrame:
-    """``(home_id, metric, timestamp, value, seq, deleted)``: raw series and late feeds.
+def publish_points(readings: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """All 26 series of a stream of readings, as points of a store."""
+    return _publish(readings, store, checkpoint, available_now, daily=True)
 
-    A new reading writes its raw sensor points and the feeds it is routed
-    to.  A reading whose routing changed (a reading that arrived late landed
-    just before it) writes the feeds it joined, and a deletion marker for
-    each feed it left.
-    """
-    routed = routed_readings(readings)
-    w1 = F.coalesce(F.col("w1"), F.lit(0.0))
-    entries = [
-        F.struct(
-            F.lit(s).alias("metric"),
-            F.when(F.col("is_new") & F.col("is_full"), F.coalesce(F.col(s), F.lit(0.0))).alias("value"),
-            F.lit(False).alias("deleted"),
-        )
-        for s in FULL_READING_SERIES
-    ]
-    for metric, now, was in (
-        ("w1", "admitted", "was_admitted"),
-        ("twoDaysLateStreamW1", "two_day_late", "was_two_day_late"),
-        ("tenDaysLateStreamW1", "ten_day_late", "was_ten_day_late"),
-    ):
-        entries.append(
-            F.struct(
-                F.lit(metric).alias("metric"),
-                F.when(F.col(now), w1).alias("value"),
-                (F.coalesce(F.col(was), F.lit(False)) & ~F.col(now)).alias("deleted"),
-            )
-        )
-    return (
-        routed.select("home_id", "seq", seconds_to_ms("timeday").alias("timestamp"), F.explode(F.array(*entries)).alias("p"))
-        .select("home_id", "p.metric", "timestamp", "p.value", "seq", "p.deleted")
-        .filter(F.col("value").isNotNull() | F.col("deleted"))
-    )
-
-
-def daily_points(readings: DataFrame) -> DataFrame:
-    """Closed home-days' fourteen figures as points at the next UTC midnight."""
-    report = daily_report(readings)
-    wide = report.select("home_id", day_end_ms("day").alias("timestamp"), *REPORT_METRICS)
-    return (
-        wide.unpivot(["home_id", "timestamp"], REPORT_METRICS, "metric", "value")
-        .filter(F.col("value").isNotNull())
-        .select("home_id", "metric", "timestamp", "value", F.lit(0).cast("long").alias("seq"), F.lit(False).alias("deleted"))
-    )
-
-
-def write_points(
-    points: DataFrame, store: str, name: str, checkpoint: str, available_now: bool = True
+
+def publish_raw_points(
+    readings: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Write each micro-batch of points to ``<store>/query=<name>/batch_id=<id>``, replacing a re-run batch."""
+    """Raw series and both late feeds only, the moment each reading is received."""
+    return _publish(readings, store, checkpoint, available_now, daily=False)
 
+
+def _publish(readings: DataFrame, store: str, checkpoint: str, available_now: bool, daily: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/query={name}/batch_id={batch_id}")
+        publish_batch(batch, batch_id, store, daily)
 
-    writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 
-def publish_raw_points(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return write_points(raw_points(decoded_stream(messages)), store, "raw", checkpoint, available_now)
-
-
-def publish_daily_points(messages: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return write_points(daily_points(decoded_stream(messages)), store, "daily", checkpoint, available_now)
+def point_stream(spark: SparkSession, store: str) -> DataFrame:
+    """The points that a publishing job writes, as a stream (for delivery elsewhere)."""
+    schema = "home_id long, metric string, timestamp long, value double, seq long, batch_id long"
+    return spark.readStream.schema(schema).parquet(f"{store}/points").where("value IS NOT NULL")
 
 
 def deliver_stream(
@@ -172,29 +128,10 @@ def deliver_stream(
     return _trigger(writer, available_now).start()
 
 
-def stored_points(spark: SparkSession, store: str) -> DataFrame:
-    """The point store with repeated writes resolved: ``(home_id, metric, timestamp, value)``.
-
-    First each reading's own writes resolve to its latest batch (a deletion
-    marker removes the reading's point); then, among readings sharing a
-    time, the one with the largest seq wins.
-    """
-    pts = spark.read.option("mergeSchema", "true").parquet(store)
-    per_reading = pts.groupBy("home_id", "metric", "timestamp", "seq").agg(
-        F.max_by(F.struct("value", F.coalesce(F.col("deleted"), F.lit(False)).alias("deleted")), "batch_id").alias("_w")
-    )
-    alive = per_reading.filter(~F.col("_w.deleted")).select(
-        "home_id", "metric", "timestamp", F.col("_w.value").alias("value"), "seq"
-    )
-    return latest_points(alive).select("home_id", "metric", "timestamp", "value")
-
-
 def ingested_readings(spark: SparkSession, readings_out: str) -> DataFrame:
     return spark.read.parquet(readings_out).select(*READING_COLUMNS)
 
 
-
-
 # What the point store holds once every message has been consumed, stated in
 # SQL (DuckDB, over a ``messages`` view); the tests compare them.  Decoded
 # readings stand in for the ``readings`` view of the batch statements.

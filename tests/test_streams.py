@@ -6,6 +6,7 @@ import pytest
 
 from meterline.streaming import jobs as S
 from meterline.streaming import store as ST
+from meterline.streaming.live import stored_points
 from meterline.plans import ingest, publish
 from tests.helpers import assert_same_rows, duck
 from tests.streams import land_in_order
@@ -92,8 +93,9 @@ def test_raw_points_equal_batch_publish(spark, data_root, tmp_path):
     landing = str(tmp_path / "landing")
     land_in_order(spark.read.parquet(f"{tables}/messages.parquet"), landing, 4, order="received_at")
     store = str(tmp_path / "store")
-    ST.publish_raw_points(S.message_stream(spark, landing, 1), store, str(tmp_path / "ck")).awaitTermination()
-    got = ST.stored_points(spark, store)
+    readings = ST.decoded_stream(S.message_stream(spark, landing, 1))
+    ST.publish_raw_points(readings, store, str(tmp_path / "ck")).awaitTermination()
+    got = stored_points(spark, store)
     decoded = ingest.message_decode_batch_job(spark, tables)
     want = publish.metric_points(decoded)
     raw = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "etot", "mov1", "w1", "wtot",
@@ -144,11 +146,13 @@ def test_points_delivered_from_a_stream(spark, data_root, tmp_path):
     landing = str(tmp_path / "landing")
     land_in_order(spark.read.parquet(f"{tables}/messages.parquet"), landing, 3, order="received_at")
     folder = str(tmp_path / "sent")
-    points = ST.raw_points(ST.decoded_stream(S.message_stream(spark, landing, 1)))
-    ST.deliver_stream(points, FileTransport(folder, fail_first=True), str(tmp_path / "ck"), batch_size=100).awaitTermination()
     store = str(tmp_path / "store")
-    ST.publish_raw_points(S.message_stream(spark, landing, 1), store, str(tmp_path / "ck2")).awaitTermination()
-    assert delivered_points(spark, folder).count() == ST.stored_points(spark, store).count()
+    readings = ST.decoded_stream(S.message_stream(spark, landing, 1))
+    ST.publish_raw_points(readings, store, str(tmp_path / "ck")).awaitTermination()
+    transport = FileTransport(folder, fail_first=True)
+    ST.deliver_stream(ST.point_stream(spark, store), transport, str(tmp_path / "ck2"), batch_size=100).awaitTermination()
+    current = stored_points(spark, store).select("home_id", "metric", "timestamp")
+    assert current.exceptAll(delivered_points(spark, folder).select("home_id", "metric", "timestamp")).count() == 0
 
 
 def test_reading_arriving_after_a_later_one(spark, tmp_path):
@@ -183,8 +187,7 @@ def test_reading_arriving_after_a_later_one(spark, tmp_path):
 
     routed_out, store = str(tmp_path / "routed"), str(tmp_path / "store")
     S.run_append(S.late_routing(S.reading_stream(spark, str(flat), 1)), routed_out, str(tmp_path / "ck1")).awaitTermination()
-    points = ST.raw_points(S.reading_stream(spark, str(flat), 1))
-    ST.write_points(points, store, "raw", str(tmp_path / "ck2")).awaitTermination()
+    ST.publish_raw_points(S.reading_stream(spark, str(flat), 1), store, str(tmp_path / "ck2")).awaitTermination()
 
     everything = spark.createDataFrame(first + second, READING_SCHEMA)
     want_gaps = {r.seq: r.gap for r in arrival_gaps(everything, block_bits=2).collect()}
@@ -195,7 +198,7 @@ def test_reading_arriving_after_a_later_one(spark, tmp_path):
     raw = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "etot", "mov1", "w1", "wtot",
            "twoDaysLateStreamW1", "tenDaysLateStreamW1"]
     want = metric_points(everything)
-    assert_same_rows(ST.stored_points(spark, store).collect(), want.filter(want.metric.isin(raw)).collect())
+    assert_same_rows(stored_points(spark, store).collect(), want.filter(want.metric.isin(raw)).collect())
 
 
 def test_quarantine_stream(spark, data_root, tmp_path):
