@@ -12,7 +12,9 @@ A store is a folder with these tables:
   point replaces the earlier one, and a null value takes it back;
 * ``progress-0`` and ``progress-1``: what the next micro-batch needs to know of
   each home, written in turn.  It holds the last reading in ``seq`` order, the
-  latest event time, and the partial figures of the few days that are open.
+  latest event time, and the partial figures of the few days that are open;
+* ``work``: steps of the micro-batch at hand.  Reading them back keeps plans
+  short, and a lost executor repeats one step only.
 
 Readings that follow all earlier ones of their home, which is nearly all of
 them, need only that progress.  A home with a reading that belongs further back
@@ -82,13 +84,20 @@ def store_readings(readings: DataFrame, store: str, batch_id: int) -> DataFrame:
     return readings.sparkSession.read.schema(STORED_READINGS).parquet(f"{store}/readings")
 
 
-def place_readings(stored: DataFrame, homes: DataFrame, batch_id: int) -> DataFrame:
-    """The readings that a micro-batch touches, in their place among their home's others.
+def staged(df: DataFrame, store: str, step: str) -> DataFrame:
+    """The same rows, written and read back."""
+    path = f"{store}/work/{step}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def touched_readings(stored: DataFrame, homes: DataFrame, batch_id: int) -> DataFrame:
+    """A micro-batch's new readings and the earlier ones that they need beside them.
 
     Adds ``is_new``, ``again`` (the home is worked out again from its first
-    reading), ``gap``, ``after_new`` (the reading before it is new, so its gap
-    has changed) and ``counts`` (its day was still open).  A home that goes on
-    from its progress has one further row, ``carried``, for its last reading.
+    reading) and ``clock``, the reading's time.  A home that goes on from its
+    progress has one further row, ``carried``, for its last reading; its clock is
+    the home's latest time.
     """
     received = stored.where(F.col("batch_id") == batch_id)
     behind = received.join(homes, "home_id").where("seq <= last_seq").select("home_id", "home_group").distinct()
@@ -109,7 +118,7 @@ def place_readings(stored: DataFrame, homes: DataFrame, batch_id: int) -> DataFr
     carried = touched.where("NOT again AND last_seq IS NOT NULL").select(
         "home_id", F.col("last_seq").alias("seq"), F.col("last_timeday").alias("timeday"), "clock"
     )
-    readings = (
+    return (
         new.withColumn("is_new", F.lit(True))
         .unionByName(known.withColumn("is_new", F.lit(False)))
         .withColumn("clock", F.col("timeday"))
@@ -118,9 +127,17 @@ def place_readings(stored: DataFrame, homes: DataFrame, batch_id: int) -> DataFr
             carried.withColumn("is_new", F.lit(False)).withColumn("carried", F.lit(True)), allowMissingColumns=True
         )
         .join(touched.select("home_id", "again"), "home_id")
-        .withColumn("_here", F.struct("timeday", "is_new"))
     )
-    placed = with_running_max_before(with_previous(readings, "_here", "_before", keep_block=True), "clock", "_latest")
+
+
+def placed_readings(touched: DataFrame) -> DataFrame:
+    """Readings with what their place in ``seq`` order tells.
+
+    Adds ``gap``, ``after_new`` (the reading before it is new, so its gap has
+    changed) and ``counts`` (its day was still open).
+    """
+    here = touched.withColumn("_here", F.struct("timeday", "is_new"))
+    placed = with_running_max_before(with_previous(here, "_here", "_before", keep_block=True), "clock", "_latest")
     day_end = day_start_s(utc_day()) + SECONDS_PER_DAY
     return (
         placed.withColumn("gap", F.col("_before.timeday") - F.col("timeday"))
@@ -216,14 +233,15 @@ def write_progress(store: str, batch_id: int, homes: DataFrame, days: DataFrame)
 def publish_batch(readings: DataFrame, batch_id: int, store: str, daily: bool = True) -> None:
     """Add one micro-batch of readings to a store; ``daily`` adds the daily figures of closed days."""
     homes, days = read_progress(readings.sparkSession, store, batch_id)
-    placed = place_readings(store_readings(readings, store, batch_id), homes, batch_id).persist()
+    touched = touched_readings(store_readings(readings, store, batch_id), homes, batch_id)
+    placed = staged(placed_readings(staged(touched, store, "touched")), store, "placed")
     heads = placed.groupBy("home_id").agg(
         F.max("seq").alias("last_seq"), F.max_by("timeday", "seq").alias("last_timeday"), F.max("clock").alias("clock")
     )
     points = reading_points(placed)
     left = days
     if daily:
-        figures = day_figures(placed, days).join(heads.select("home_id", "clock"), "home_id").persist()
+        figures = staged(day_figures(placed, days).join(heads.select("home_id", "clock"), "home_id"), store, "figures")
         points = points.unionByName(day_points(figures))
         # The latest closed full day stays, for the meter changes of the day after it.
         last_full = figures.where(closed() & F.col("n_full").isNotNull()).groupBy("home_id").agg(F.max("day").alias("_last"))
@@ -233,9 +251,6 @@ def publish_batch(readings: DataFrame, batch_id: int, store: str, daily: bool =
         )
     points.write.mode("overwrite").parquet(f"{store}/points/batch_id={batch_id}")
     write_progress(store, batch_id, homes.join(heads, "home_id", "left_anti").unionByName(heads), left)
-    if daily:
-        figures.unpersist()
-    placed.unpersist()
 
 
 def stored_points(spark: SparkSession, store: str) -> DataFrame:
