@@ -128,11 +128,14 @@ def hourly_profile(full: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def leak_alert_days(report: DataFrame, spread_factor: float = 3.0, min_days: int = 3) -> DataFrame:
+def leak_alert_days(
+    report: DataFrame, spread_factor: float = 3.0, min_days: int = 3, figure: str = "aggDiffWto_DayW1"
+) -> DataFrame:
     """Days in runs where a home's water residual stays well above its usual level.
 
     ``report`` holds one row per home and day with the water residual
-    ``aggDiffWto_DayW1`` (meter delta minus admitted water use).  Meter and
+    ``aggDiffWto_DayW1`` (meter delta minus admitted water use), or another
+    ``figure`` to watch in the same way, such as the energy residual.  Meter and
     sensor units differ from home to home, so no fixed threshold fits: each
     home's usual level is the median of its residuals and its spread the
     median absolute deviation from that median.  A day is high when its
@@ -149,9 +152,7 @@ def leak_alert_days(report: DataFrame, spread_factor: float = 3.0, min_days: int
     however many readings the home sent.
     """
     home = Window.partitionBy("home_id")
-    residuals = report.filter(F.col("aggDiffWto_DayW1").isNotNull()).select(
-        "home_id", "day", F.col("aggDiffWto_DayW1").alias("residual")
-    )
+    residuals = report.filter(F.col(figure).isNotNull()).select("home_id", "day", F.col(figure).alias("residual"))
     with_usual = residuals.withColumn("usual", F.median("residual").over(home))
     with_spread = with_usual.withColumn("spread", F.median(F.abs(F.col("residual") - F.col("usual"))).over(home))
     high = with_spread.filter(F.col("residual") > F.col("usual") + F.lit(spread_factor) * F.col("spread"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.operators.quality import (
     hourly_profile,
@@ -12,10 +13,15 @@ from meterline.operators.quality import (
     reading_quality,
     region_balance,
 )
+from meterline.operators.balance import with_residuals
 from meterline.plans.daily import DAILY_REPORT_SQL, daily_report, full_day_report, gapped_readings, load_readings
+from meterline.plans.ingest import LOG_INGEST_READINGS_SQL, MESSAGE_DECODE_BATCH_SQL
 from meterline.plans.raw import FULL_READINGS_SQL
+from meterline.schema import READING_COLUMNS, REPORT_METRICS
+from meterline.sources.logs import log_entries, log_readings, rejected_entries, rejected_lines
+from meterline.sources.messages import decode_messages, rejected_messages
 from meterline.sources.readings import distinct_readings, full_readings
-from meterline.sources.tables import read_table
+from meterline.sources.tables import clustered, read_table
 
 
 def reading_quality_by_home_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +67,56 @@ def leak_alerts_from_report(spark: SparkSession, report_path: str) -> DataFrame:
     return leak_alert_days(report)
 
 
+def unexplained_energy_alert_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more days on which a home uses far more unexplained energy than usual.
+
+    The sign of a heater or pump left on that no monitored appliance accounts
+    for.  Homes of the metering trial (``trial_readings``) take part.
+    """
+    trial = read_table(spark, tables_dir, "trial_readings").select(*READING_COLUMNS)
+    report = full_day_report(load_readings(spark, tables_dir).unionByName(trial))
+    energy = report.withColumn("sumW1", F.lit(None).cast("double"))
+    alerts = leak_alert_days(with_residuals(energy), figure="aggDayEtot_Hvac_Miac")
+    return alerts.withColumnRenamed("residual", "aggDayEtot_Hvac_Miac").drop("spread")
+
+
+def fleet_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of all homes, each from the channel that ``homes`` names for it."""
+    homes = read_table(spark, tables_dir, "homes")
+    sources = {
+        "table": load_readings(spark, tables_dir),
+        "queue": decode_messages(read_table(spark, tables_dir, "messages")),
+        "logfile": log_readings(log_entries(read_table(spark, tables_dir, "log_lines")), homes),
+    }
+    parts = [
+        df.select(*READING_COLUMNS).join(homes.where(F.col("channel") == name), "home_id", "left_semi")
+        for name, df in sources.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def fleet_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report of every home, however its readings come in."""
+    report = daily_report(fleet_readings(spark, tables_dir))
+    channels = read_table(spark, tables_dir, "homes").select("home_id", "channel")
+    return report.join(channels, "home_id").select("home_id", "channel", "day", *REPORT_METRICS)
+
+
+def write_fleet_report(spark: SparkSession, tables_dir: str, report_path: str, quarantine_path: str) -> None:
+    """Store the fleet's report by day, and rejected messages and log lines with their reasons.
+
+    A rerun replaces all of it with the same rows.
+    """
+    report = fleet_daily_report_job(spark, tables_dir)
+    clustered(report, "day").write.mode("overwrite").partitionBy("day").parquet(report_path)
+    rejected_messages(read_table(spark, tables_dir, "messages")).write.mode("overwrite").parquet(
+        f"{quarantine_path}/messages"
+    )
+    lines = read_table(spark, tables_dir, "log_lines")
+    entries = rejected_entries(log_entries(lines), read_table(spark, tables_dir, "homes"))
+    rejected_lines(lines).unionByName(entries).write.mode("overwrite").parquet(f"{quarantine_path}/log_lines")
+
+
 # The jobs' results stated in SQL (DuckDB, over ``readings`` and ``homes`` views); the tests compare them.
 
 # Per-home quality counts over stored and distinct readings.
@@ -147,3 +203,35 @@ g AS (
 )
 SELECT home_id, day, residual, usual, spread, run_start, run_days FROM g WHERE run_days >= 3
 """
+
+# High unexplained-energy days in runs of 3 or more dates, over ``readings`` and ``trial_readings`` together.
+UNEXPLAINED_ENERGY_ALERT_DAYS_SQL = f"""
+WITH readings AS (SELECT * FROM readings UNION ALL SELECT * FROM trial_readings),
+r AS (
+    SELECT home_id, day, aggDayEtot_Hvac_Miac FROM ({DAILY_REPORT_SQL}) WHERE aggDayEtot_Hvac_Miac IS NOT NULL
+),
+u AS (SELECT *, median(aggDayEtot_Hvac_Miac) OVER (PARTITION BY home_id) AS usual FROM r),
+s AS (SELECT *, median(abs(aggDayEtot_Hvac_Miac - usual)) OVER (PARTITION BY home_id) AS spread FROM u),
+k AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY home_id ORDER BY day) AS INTEGER) AS run_key
+    FROM s WHERE aggDayEtot_Hvac_Miac > usual + 3 * spread
+)
+SELECT home_id, day, aggDayEtot_Hvac_Miac, usual, min(day) OVER run AS run_start, count(*) OVER run AS run_days
+FROM k WINDOW run AS (PARTITION BY home_id, run_key) QUALIFY run_days >= 3
+"""
+
+# The daily report over each home's own channel.
+_CHANNEL_COLUMNS = ", ".join(READING_COLUMNS)
+FLEET_DAILY_REPORT_SQL = f"""
+WITH q AS ({MESSAGE_DECODE_BATCH_SQL}),
+l AS ({LOG_INGEST_READINGS_SQL}),
+readings AS (
+    SELECT {_CHANNEL_COLUMNS} FROM readings WHERE home_id IN (SELECT home_id FROM homes WHERE channel = 'table')
+    UNION ALL
+    SELECT {_CHANNEL_COLUMNS} FROM q WHERE home_id IN (SELECT home_id FROM homes WHERE channel = 'queue')
+    UNION ALL
+    SELECT {_CHANNEL_COLUMNS} FROM l WHERE home_id IN (SELECT home_id FROM homes WHERE channel = 'logfile')
+)
+SELECT home_id, h.channel, day, {", ".join(REPORT_METRICS)}
+FROM ({DAILY_REPORT_SQL}) JOIN homes h USING (home_id)
+"""

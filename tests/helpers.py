@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["homes", "readings", "messages", "log_lines", "points", "purge_requests"]
+TABLES = ["homes", "readings", "messages", "log_lines", "points", "purge_requests", "trial_readings"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
