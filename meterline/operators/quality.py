@@ -89,19 +89,16 @@ def meter_resets(full_days: DataFrame) -> DataFrame:
     drop.  A day where the meter could not be read (maximum -1) counts too,
     since it breaks the day-over-day balance the same way.
     """
-    rows = []
-    for meter, mx, diff in (("etot", "maxEtot", "diffMaxEtot"), ("wtot", "maxWtot", "diffMaxWtot")):
-        rows.append(
-            full_days.filter(F.col(diff) < 0).select(
-                "home_id",
-                "day",
-                F.lit(meter).alias("meter"),
-                F.col(mx).alias("max_value"),
-                (F.col(mx) - F.col(diff)).alias("previous_max"),
-                (-F.col(diff)).alias("drop"),
-            )
+    meters = [
+        F.struct(
+            F.lit(meter).alias("meter"),
+            F.col(mx).alias("max_value"),
+            (F.col(mx) - F.col(diff)).alias("previous_max"),
+            (-F.col(diff)).alias("drop"),
         )
-    return rows[0].unionByName(rows[1])
+        for meter, mx, diff in (("etot", "maxEtot", "diffMaxEtot"), ("wtot", "maxWtot", "diffMaxWtot"))
+    ]
+    return full_days.select("home_id", "day", F.inline(F.array(*meters))).filter(F.col("drop") > 0)
 
 
 def hourly_profile(full: DataFrame, homes: DataFrame) -> DataFrame:
