@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +33,12 @@ from meterline.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 BLOCK_IDS = 1 << 18
+#: Text that is encoded at a time; the more, the more often a word repeats.
+BATCH_BYTES = 8 << 20
 #: Ids in the arrays that are handed to and from Spark: 32 bits, little end first.
 PLAIN = np.dtype("<u4")
+#: How byte-level vocabularies write a space.
+BYTE_LEVEL_SPACE = "\u0120"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -57,29 +63,46 @@ def unpack(packed: bytes, bits: int, first: int, last: int) -> np.ndarray:
 class TokenEncoder(TokenCounter):
     """Token ids exactly as the tokenizer's library gives them, remembered by word."""
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, PLAIN).tobytes()
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.after_space = np.array([x.startswith(BYTE_LEVEL_SPACE) for x in tokens])
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, PLAIN)
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") if self.splits(text) else None for text in texts]
-        if len(self.words) > self.REMEMBERED:
-            self.words.clear()
-        self.learn(set().union(*[x[1:] for x in split if x]) - self.words.keys())
+        """Ids of each text; the distinct words of all texts are looked up once."""
+        whole = {i for i, text in enumerate(texts) if not self.splits(text)}
+        split = pc.split_pattern(pa.array(["" if i in whole else x for i, x in enumerate(texts)], pa.string()), " ")
+        first, coded = split.offsets.to_numpy(), split.values.dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        if len(self.words) > self.REMEMBERED:  # the words met first are the commonest
+            self.words = dict(islice(self.words.items(), self.REMEMBERED // 2))
+        known = list(map(self.words.get, words))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self.learn({words[i] for i in new})
+        for i in new:
+            known[i] = self.words[words[i]]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // PLAIN.itemsize
+        starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
+        counts[first[:-1]] = 0  # a text's first word has no space before it
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])
+        rest, cuts = np.frombuffer(b"".join(known), PLAIN)[places].tobytes(), (ends[first] * PLAIN.itemsize).tolist()
         return [
-            self.encode(x[0]) + b"".join(map(self.words.__getitem__, x[1:])) if x else self.encode(text)
-            for text, x in zip(texts, split, strict=True)
+            self.encode(x if i in whole else x.split(" ", 1)[0]).tobytes() + rest[cuts[i] : cuts[i + 1]]
+            for i, x in enumerate(texts)
         ]
 
     def learn(self, words: set[str]) -> None:
-        """As for counts: new words are encoded in one text, and its ids dealt out by where they begin."""
+        """Encode new words in one text, each with the space before it, which marks the first of its ids."""
         plain = [x for x in words if x and not x[0].isspace() and not x[-1].isspace()]
-        begins = np.cumsum([0] + [len(x) + 1 for x in plain])
-        found = self.tokenizer.encode("".join(f" {x}" for x in plain), add_special_tokens=False)
-        starts = np.fromiter((x[0] for x in found.offsets), np.int64, len(found.ids))
-        cuts = (np.searchsorted(starts, begins) * PLAIN.itemsize).tolist()
-        ids = np.array(found.ids, PLAIN).tobytes()
-        self.words.update((x, ids[a:b]) for x, a, b in zip(plain, cuts, cuts[1:]))
-        self.words.update((x, self.encode(f" {x}")) for x in words.difference(plain))
+        found = self.encode("".join(f" {x}" for x in plain))
+        cuts = [*(np.flatnonzero(self.after_space[found]) * PLAIN.itemsize).tolist(), found.nbytes]
+        ids = found.tobytes()
+        self.words.update((x, ids[a:b]) for x, (a, b) in zip(plain, pairwise(cuts), strict=True))
+        self.words.update((x, self.encode(f" {x}").tobytes()) for x in words.difference(plain))
 
 
 #: The encoder of this Python worker, by tokenizer; tasks that follow find its words.
@@ -121,7 +144,7 @@ def write_token_files(
             row |= {"doc_ids": pa.array([doc_ids], pa.list_(id_type)), "ends": [ends], "ids": [pack(ids, bits)]}
             return pa.RecordBatch.from_pydict(row)
 
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             id_type = batch.schema.field("doc_id").type
             found = encoder(shared.value).ids(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), found, strict=True):
