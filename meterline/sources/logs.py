@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import utc_day
 from meterline.functions.timeparse import local_wall_time_to_epoch
 from meterline.schema import SENSORS
-from meterline.sources.messages import has_bad_sensor, is_json_object, parse_body, sensor_values
+from meterline.sources.messages import has_bad_sensor, sensor_values, with_parsed_body
 
 HOME_IN_FILE_NAME = r"home_id=([0-9]+)"
 
@@ -117,13 +117,11 @@ def _arrival_seq(entries: DataFrame) -> DataFrame:
 
 def classify_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     """Timed entries with the parsed body ``_p`` and a ``reason`` when rejected."""
-    timed = entry_times(entries, homes)
-    is_object = is_json_object("body")
-    parsed = timed.withColumn("_p", F.when(is_object, parse_body(F.col("body"))))
+    parsed = with_parsed_body(entry_times(entries, homes), F.col("body"))
     reason = (
         F.when(F.col("utc_offset_s").isNull(), F.lit("home not in homes"))
         .when(F.col("timeday").isNull(), F.lit("invalid wall time"))
-        .when(~is_object, F.lit("body is not a JSON object"))
+        .when(F.col("_p").isNull(), F.lit("body is not a JSON object"))
         .when(has_bad_sensor("_p"), F.lit("a sensor is not a number in range"))
     )
     return parsed.withColumn("reason", reason)

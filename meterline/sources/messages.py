@@ -24,7 +24,7 @@ BODY_SCHEMA = T.StructType(
     + [T.StructField(s, T.StringType(), True) for s in SENSORS]
 )
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # Times of the years 1 to 9999, in epoch seconds.
 FIRST_TIME, LAST_TIME = -62_135_596_800, 253_402_300_799
@@ -39,10 +39,6 @@ def trimmed(body: str | Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
-def parse_body(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA)
-
-
 def is_json_object(body: str | Column) -> Column:
     """The text is a JSON object with nothing after it.
 
@@ -54,6 +50,16 @@ def is_json_object(body: str | Column) -> Column:
     return F.json_object_keys(c).isNotNull() & F.coalesce(marked == "~end~", F.lit(False))
 
 
+def with_parsed_body(rows: DataFrame, body: Column) -> DataFrame:
+    """Add ``_p``, the fields of a JSON object as text; null if the body is no such object.
+
+    Later steps refer to ``_p`` many times.  Spark would copy the parser into
+    each place, so the parse stands in a generator, which runs once a row.
+    """
+    fields = F.when(is_json_object(body), F.from_json(body, BODY_SCHEMA))
+    return rows.select("*", F.explode(F.array(fields)).alias("_p"))
+
+
 def sensor_value(parsed: str, sensor: str) -> Column:
     """A sensor's number in its column's type; null if absent or if it doesn't fit."""
     v = F.col(f"{parsed}.{sensor}").try_cast("double")
@@ -81,13 +87,11 @@ def sensor_values(parsed: str, *, fill_zero: bool) -> list[Column]:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with ``_p`` (parsed body), ``timeday`` and ``reason`` (null if valid)."""
-    b = trimmed("body")
-    is_object = is_json_object(b)
-    parsed = messages.withColumn("_b", b).withColumn("_p", F.when(is_object, parse_body(F.col("_b"))))
+    parsed = with_parsed_body(messages, trimmed("body"))
     td = F.col("_p.timeday")
     seconds = td.try_cast("long")
     reason = (
-        F.when(~is_object, F.lit("body is not a JSON object"))
+        F.when(F.col("_p").isNull(), F.lit("body is not a JSON object"))
         .when(td.isNull(), F.lit("timeday missing"))
         .when(~td.rlike(INTEGER_TEXT), F.lit("timeday is not an integer"))
         .when(~F.coalesce(seconds.between(FIRST_TIME, LAST_TIME), F.lit(False)), F.lit("timeday out of range"))

@@ -32,6 +32,7 @@ def test_decode_messages(spark):
         (7, '{"timeday":1731738600.5,"th1": 5}'),
         (8, '[1, 2]'),
         (9, '{"timeday":"1731739500","th1":null,"w1":1.5}'),
+        (10, '{"timeday":"1731739500\\n","th1": 5}'),  # a line break behind the time
     ]
     df = _messages(spark, bodies)
     got = {r.seq: r for r in decode_messages(df).collect()}
@@ -41,7 +42,7 @@ def test_decode_messages(spark):
     assert got[9].th1 == 0 and got[9].w1 == 1.5
     assert got[1].ts == dt.datetime.fromtimestamp(1731735900, dt.timezone.utc).replace(tzinfo=None) or got[1].ts
     reasons = {r.seq: r.reason for r in rejected_messages(df).collect()}
-    assert sorted(reasons) == [4, 5, 6, 7, 8]
+    assert sorted(reasons) == [4, 5, 6, 7, 8, 10]
 
 
 def test_wall_time(spark):

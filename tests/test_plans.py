@@ -65,3 +65,8 @@ def test_backfill_clears_a_day_that_lost_its_readings(spark, data_root, scratch)
     readings.where(F.to_date("ts") != F.lit(gone)).write.parquet(fewer)
     daily.backfill_daily_report(spark, fewer, report, first, last)
     assert {r.day for r in spark.read.parquet(report).select("day").distinct().collect()} == before - {gone}
+
+
+@pytest.mark.parametrize("job", [ingest.message_decode_batch_job, ingest.log_ingest_readings_job, ingest.log_to_message_files_job])
+def test_each_body_is_parsed_once(spark, data_root, job):
+    assert _plan(job(spark, f"{data_root}/sf0.001")).count("from_json") == 1
