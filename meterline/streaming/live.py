@@ -20,7 +20,8 @@ Readings that follow all earlier ones of their home, which is nearly all of
 them, need only that progress.  A home with a reading that belongs further back
 is worked out again from its stored readings.  A micro-batch that is run again
 replaces its own output and starts from the same progress, so nothing is lost
-or repeated.  A store therefore belongs to one checkpoint.
+or repeated.  A store therefore belongs to one checkpoint.  ``streaming.upkeep``
+reads and maintains it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ from meterline.operators.balance import with_residuals
 from meterline.operators.lateness import admitted, ten_days_late, two_days_late
 from meterline.operators.rollup import with_meter_deltas
 from meterline.operators.series import FULL_READING_SERIES
-from meterline.operators.store import latest_points
 from meterline.schema import READING_SCHEMA, REPORT_METRICS, SECONDS_PER_DAY
 from meterline.sources.readings import distinct_readings, is_full
 from meterline.sources.tables import clustered
@@ -251,15 +251,3 @@ def publish_batch(readings: DataFrame, batch_id: int, store: str, daily: bool =
         )
     points.write.mode("overwrite").parquet(f"{store}/points/batch_id={batch_id}")
     write_progress(store, batch_id, homes.join(heads, "home_id", "left_anti").unionByName(heads), left)
-
-
-def stored_points(spark: SparkSession, store: str) -> DataFrame:
-    """The store with repeated writes resolved: ``(home_id, metric, timestamp, value)``.
-
-    First each reading's own writes resolve to its latest micro-batch, where a
-    null takes the point back; then, among readings that share a time, the one
-    with the largest seq wins.
-    """
-    writes = spark.read.parquet(f"{store}/points").groupBy("home_id", "metric", "timestamp", "seq")
-    current = writes.agg(F.max_by("value", "batch_id").alias("value")).where(F.col("value").isNotNull())
-    return latest_points(current).select("home_id", "metric", "timestamp", "value")

@@ -15,7 +15,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,16 +27,16 @@ from meterline.schema import READING_COLUMNS, REPORT_METRICS
 from meterline.sources.messages import classify_messages, decode_messages, rejected_messages, sensor_values
 from meterline.plans.ingest import MESSAGE_DECODE_BATCH_SQL
 from meterline.plans.publish import METRIC_POINTS_PUBLISH_SQL
+from meterline.plans.store import STORE_PURGE_METRICS_SQL
+from meterline.sources.tables import path_exists
 from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL
 from meterline.streaming.live import publish_batch
 
 
 def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
-    return table.filter(F.col("date").isin(dates)).select("date", "home_id", "seq")
+    return spark.read.parquet(path).filter(F.col("date").isin(dates)).select("date", "home_id", "seq")
 
 
 def _trigger(writer, available_now: bool):
@@ -153,3 +152,9 @@ d AS ({STREAM_DAILY_REPORT_SQL})
 SELECT * FROM ({METRIC_POINTS_PUBLISH_SQL}) WHERE metric IN ({_RAW_AND_LATE})
 UNION ALL {_DAILY_POINTS}
 """
+
+# The same store after all purge requests.
+STREAMED_STORE_UPKEEP_SQL = f"""
+WITH points AS (SELECT *, 0 AS seq FROM ({METRIC_STREAM_STORE_SQL}))
+SELECT home_id, metric, timestamp, value FROM ({STORE_PURGE_METRICS_SQL})
+"""

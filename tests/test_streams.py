@@ -6,7 +6,7 @@ import pytest
 
 from meterline.streaming import jobs as S
 from meterline.streaming import store as ST
-from meterline.streaming.live import stored_points
+from meterline.streaming.upkeep import stored_points
 from meterline.plans import ingest, publish
 from tests.helpers import assert_same_rows, duck
 from tests.streams import land_in_order
