@@ -20,19 +20,29 @@ from meterline.sources.messages import has_bad_sensor, sensor_values, with_parse
 HOME_IN_FILE_NAME = r"home_id=([0-9]+)"
 
 
-def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``(file_name, line_no, line)`` from raw log files, read in parallel.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of text files from 1, however the files are split among tasks.
 
-    Each file is read whole so lines keep their numbers; files are spread
-    over tasks, so a single file must fit in one task's memory.
+    ``lines`` has file_name, split (where the line's stretch of the file
+    begins) and line, as ``TEXT_POSITION`` selects them from a text source.  A
+    task reads its stretches from top to bottom, so row ids count lines within
+    a stretch, and the line counts of earlier stretches give the rest.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value"
-    )
-    return files.select(
-        "file_name",
-        F.posexplode(F.split("value", "\n")).alias("_pos", "line"),
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("file_name", "split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
+    numbered = rows.join(splits.select("file_name", "split", shift.alias("_shift")), ["file_name", "split"])
+    return numbered.withColumn("line_no", F.col("_row") + F.col("_shift")).drop("split", "_row", "_shift")
+
+
+TEXT_POSITION = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line"]
+
+
+def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``(file_name, line_no, line)`` from raw log files; a large file is read by many tasks."""
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    return numbered_lines(lines.selectExpr(*TEXT_POSITION)).select("file_name", "line_no", "line")
 
 
 # A line, before cleaning, that is blank or a lone brace once one trailing
@@ -96,7 +106,7 @@ def entry_times(entries: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def _arrival_seq(entries: DataFrame) -> DataFrame:
+def arrival_seq(entries: DataFrame) -> DataFrame:
     """Add ``seq``: strictly increasing by file name, then line number, per home.
 
     ``seq`` = line number plus the line counts of the home's earlier files.
@@ -135,7 +145,7 @@ def log_readings(entries: DataFrame, homes: DataFrame) -> DataFrame:
     read 0 elsewhere.  ``seq`` is assigned before bodies are parsed, so the
     per-file line counts come from a narrow projection of the entries.
     """
-    ok = classify_entries(_arrival_seq(entries), homes).filter(F.col("reason").isNull())
+    ok = classify_entries(arrival_seq(entries), homes).filter(F.col("reason").isNull())
     return ok.select(
         "home_id",
         "file_name",
@@ -155,18 +165,20 @@ def rejected_entries(entries: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def log_messages(entries: DataFrame, homes: DataFrame) -> DataFrame:
+def log_messages(entries: DataFrame, homes: DataFrame, identified: bool = True) -> DataFrame:
     """One flat JSON message per accepted entry: ``(home_id, file_name, line_no, body)``.
 
-    The body holds ``timeday`` as a quoted string of epoch seconds,
-    ``home_id`` as a number, ``seq`` (arrival order) and exactly the sensor
-    fields present in the entry, with their numbers as written: absent fields
-    stay absent, so sparse late entries stay sparse.
+    The body holds ``timeday`` as a quoted string of epoch seconds and exactly
+    the sensor fields present in the entry, with their numbers as written:
+    absent fields stay absent, so sparse late entries stay sparse.  An
+    ``identified`` body also holds ``home_id`` and ``seq`` (arrival order).
     """
-    ok = classify_entries(_arrival_seq(entries), homes).filter(F.col("reason").isNull())
+    ok = classify_entries(arrival_seq(entries), homes).filter(F.col("reason").isNull())
     sensors = [F.concat(F.lit(f',"{s}":'), F.col(f"_p.{s}")) for s in SENSORS]
+    key = F.format_string(',"home_id":%d,"seq":%d', "home_id", "seq") if identified else F.lit("")
     body = F.concat(
-        F.format_string('{"timeday":"%d","home_id":%d,"seq":%d', "timeday", "home_id", "seq"),
+        F.format_string('{"timeday":"%d"', "timeday"),
+        key,
         F.concat_ws("", *sensors),  # leaves absent sensors out
         F.lit("}"),
     )

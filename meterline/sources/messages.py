@@ -91,7 +91,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     td = F.col("_p.timeday")
     seconds = td.try_cast("long")
     reason = (
-        F.when(F.col("_p").isNull(), F.lit("body is not a JSON object"))
+        F.when(F.col("home_id").isNull() | F.col("seq").isNull(), F.lit("no home or place in its order"))
+        .when(F.col("_p").isNull(), F.lit("body is not a JSON object"))
         .when(td.isNull(), F.lit("timeday missing"))
         .when(~td.rlike(INTEGER_TEXT), F.lit("timeday is not an integer"))
         .when(~F.coalesce(seconds.between(FIRST_TIME, LAST_TIME), F.lit(False)), F.lit("timeday out of range"))

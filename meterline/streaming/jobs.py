@@ -40,8 +40,10 @@ def text_message_stream(spark: SparkSession, folder: str, files_per_batch: int |
     """Messages from text files holding one JSON object per line.
 
     This is the format ``log_to_message_files`` writes: the body itself
-    carries ``home_id`` and ``seq``.  Columns match the messages table, with
-    no broker id (``msg_id`` null) and the time the line was read.
+    carries ``home_id`` and ``seq``; decoding rejects a body without them.
+    Columns match the messages table, with no broker id (``msg_id`` null) and
+    the time the line was read.  For bodies that never name their home see
+    ``streaming.plain``.
     """
     reader = spark.readStream.format("text")
     if files_per_batch:
@@ -54,7 +56,7 @@ def text_message_stream(spark: SparkSession, folder: str, files_per_batch: int |
         F.current_timestamp().alias("received_at"),
         F.lit(False).alias("redelivered"),
         F.col("value").alias("body"),
-    ).filter(F.col("home_id").isNotNull() & F.col("seq").isNotNull())
+    )
 
 
 def _per_home(readings: DataFrame, func, schema: str) -> DataFrame:
