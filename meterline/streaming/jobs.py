@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterline.operators.rollup import full_day_aggs
-from meterline.schema import READING_SCHEMA, SENSORS
+from meterline.schema import READING_SCHEMA, SECONDS_PER_DAY, SENSORS
 from meterline.sources.readings import is_full
 from meterline.streaming import processors as P
+from meterline.streaming import routing as R
 
 MESSAGE_SCHEMA = "msg_id long, home_id long, seq long, received_at timestamp, redelivered boolean, body string"
 
@@ -72,17 +73,12 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.date_from_unix_date(F.col("day_n").cast("int"))).drop("day_n")
 
 
-def routed_readings(readings: DataFrame) -> DataFrame:
-    """Each new reading with its arrival gap and feed flags; copies dropped."""
-    return _per_home(readings, P.route, P.ROUTED_SCHEMA)
-
-
 ROUTING_COLUMNS = ["home_id", "seq", "timeday", "gap", "admitted", "two_day_late", "ten_day_late"]
 
 
 def late_routing(readings: DataFrame) -> DataFrame:
     """Gap and feeds per reading; a reading may be re-emitted with a later ``version``."""
-    return routed_readings(readings).select(*ROUTING_COLUMNS, "version")
+    return R.per_home(readings, R.LateRouting(), R.ROUTING_SCHEMA, "Append")
 
 
 def final_routing(routed: DataFrame) -> DataFrame:
@@ -146,16 +142,14 @@ def watermark_readings_global(readings: DataFrame, delay: str = "1 second") -> D
 
 
 def tumbling_day_counts(readings: DataFrame) -> DataFrame:
-    """Readings per home and UTC day window; copies once, nothing dropped.
-
-    Copies are removed by the per-home tracker (constant state per home)
-    rather than a de-duplication keyed by every ``(home_id, seq)`` ever seen.
-    """
-    routed = routed_readings(readings).filter("is_new").withColumn("ts", F.timestamp_seconds("timeday"))
-    return (
-        routed.groupBy("home_id", F.window("ts", "1 day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select("home_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_rows")
+    """Readings per home and UTC day window; copies once, nothing dropped."""
+    counts = R.per_home(readings, R.DayCounts(), R.DAY_COUNT_SCHEMA, "Update")
+    start = F.col("day_n") * SECONDS_PER_DAY
+    return counts.select(
+        "home_id",
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + SECONDS_PER_DAY).alias("window_end"),
+        "n_rows",
     )
 
 

@@ -14,12 +14,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+from meterline.schema import SECONDS_PER_DAY as DAY
 from meterline.streaming.tracker import (
-    ADMIT_MAX_GAP,
-    DAY,
-    TEN_DAY_MIN_GAP,
-    TWO_DAY_GAP,
-    SENSORS,
     DayRule,
     HomeState,
     add_full,
@@ -30,7 +26,6 @@ from meterline.streaming.tracker import (
     counted_open,
     flags,
     full_figures,
-    merge_batch,
     order_batch,
 )
 
@@ -44,12 +39,6 @@ FULL_RULE = DayRule("full", 1)
 WATER_RULE = DayRule("admitted", DAY)
 REPORT_RULE = DayRule("any", 3 * DAY)
 
-ROUTED_SCHEMA = (
-    "home_id long, seq long, timeday long, gap long, admitted boolean, two_day_late boolean, "
-    "ten_day_late boolean, is_full boolean, is_new boolean, was_admitted boolean, was_two_day_late boolean, "
-    "was_ten_day_late boolean, version long, "
-    + ", ".join(f"{s} double" for s in SENSORS)
-)
 FULL_DAY_FIGURES = ["avgTh1", "avgTh2", "sumHvac1", "sumHvac2", "sumMiac1", "sumMiac2", "maxEtot", "sumMov1", "maxWtot"]
 FULL_DAYS_SCHEMA = "home_id long, day_n long, " + ", ".join(
     f"{c} double" for c in FULL_DAY_FIGURES + ["diffMaxEtot", "diffMaxWtot"]
@@ -91,46 +80,6 @@ def _finish(state: GroupState, st: HomeState) -> None:
     state.update((st.dumps(),))
 
 
-def route(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-    """Every new reading with its gap and feeds, plus corrections.
-
-    A correction re-emits a kept reading whose gap changed because a new
-    reading landed just before it in seq order, with its new feeds and the
-    ones it had (``was_*``); new readings have ``is_new`` and null ``was_*``.
-    Rows carry the home's batch counter as ``version``: the latest version
-    of a reading is its final routing.
-    """
-    home = int(key[0])
-    st = HomeState.loads(state.get[0] if state.exists else None)
-    new, corrected = merge_batch(pd.concat(list(pdfs), ignore_index=True), st)
-    _finish(state, st)
-    parts = []
-    if not new.empty:
-        parts.append(flags(new).assign(home_id=home, is_new=True, version=st.version))
-    if not corrected.empty:
-        adm, two, ten = (corrected["gap"] <= ADMIT_MAX_GAP), (corrected["gap"] == TWO_DAY_GAP), (
-            corrected["gap"] >= TEN_DAY_MIN_GAP
-        )
-        parts.append(
-            corrected.assign(
-                home_id=home,
-                admitted=adm.fillna(False),
-                two_day_late=two.fillna(False),
-                ten_day_late=ten.fillna(False),
-                is_full=False,
-                is_new=False,
-                version=st.version,
-            )
-        )
-    if not parts:
-        return
-    out = pd.concat(parts, ignore_index=True)
-    for c in _columns(ROUTED_SCHEMA):
-        if c not in out:
-            out[c] = None
-    yield out[_columns(ROUTED_SCHEMA)].astype({name: _DTYPES[t] for name, t in _fields(ROUTED_SCHEMA)})
-
-
 def full_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     """Closed days of full readings (one second after the day ends), with deltas."""
     home, st, rows = _begin(key, pdfs, state)

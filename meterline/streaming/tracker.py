@@ -1,10 +1,11 @@
 """Per-home stream state: arrival gaps and home-days that close on event time.
 
 Each home's rows arrive in ``seq`` order; a micro-batch may cut anywhere.
-The tracker keeps, per home, the highest event time seen by each closing
-rule, the accumulators of days still open, the previous closed day's meter
-maxima, and all readings' times in packed form, so that no reading is lost
-however far out of order it arrives.
+The tracker keeps, per home, the last reading, the highest event time seen by
+each closing rule, the accumulators of days still open and the previous closed
+day's meter maxima, so its size doesn't grow with the home's history.  A row at
+or before the last ``seq`` is a resent copy and is dropped.  Senders that don't
+keep to that order need the point store (``streaming.live``) instead.
 
 A day closes for a home when a row of that home (of the kind the rule
 watches) arrives with an event time at least ``delay`` after the day's end.
@@ -19,19 +20,14 @@ vectorised; Spark groups the batch by home and runs them through
 
 from __future__ import annotations
 
-import base64
 import json
-import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 
-DAY = 86_400
-ADMIT_MAX_GAP = 2 * DAY
-TWO_DAY_GAP = 2 * DAY
-TEN_DAY_MIN_GAP = 7 * DAY
-SENSORS = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "etot", "mov1", "w1", "wtot"]
+from meterline.schema import ADMIT_MAX_GAP_S, TEN_DAY_MIN_GAP_S, TWO_DAY_GAP_S
+from meterline.schema import SECONDS_PER_DAY as DAY
 
 # Sums and maxima kept per open day of full readings.
 FULL_SUMS = ["th1", "th2", "hvac1", "hvac2", "miac1", "miac2", "mov1"]
@@ -46,35 +42,10 @@ class DayRule:
     delay_s: int
 
 
-# Readings are kept per home so that one arriving after later ones of the same
-# home (a queue backlog flushed out of order, a resend of a broken first copy)
-# can still be placed in seq order, however late it comes.  They are packed
-# (33 bytes each) and compressed; regular ticks compress several-fold.
-KEPT_DTYPE = np.dtype(
-    [("seq", "<i8"), ("timeday", "<i8"), ("w1", "<f8"), ("gap", "<f8"), ("adm", "?"), ("two", "?"), ("ten", "?")]
-)
-
-
-def pack_kept(frame: pd.DataFrame) -> str:
-    arr = np.empty(len(frame), dtype=KEPT_DTYPE)
-    for name in KEPT_DTYPE.names:
-        arr[name] = frame[name].to_numpy(dtype=KEPT_DTYPE[name], na_value=np.nan if KEPT_DTYPE[name].kind == "f" else 0)
-    return base64.b64encode(zlib.compress(arr.tobytes(), 1)).decode("ascii")
-
-
-def unpack_kept(text: str) -> pd.DataFrame:
-    if not text:
-        return pd.DataFrame({name: np.array([], dtype=KEPT_DTYPE[name]) for name in KEPT_DTYPE.names})
-    arr = np.frombuffer(zlib.decompress(base64.b64decode(text)), dtype=KEPT_DTYPE)
-    return pd.DataFrame({name: arr[name] for name in KEPT_DTYPE.names})
-
-
 @dataclass
 class HomeState:
     last_seq: int | None = None
     last_t: int | None = None
-    recent: str = ""  # packed kept readings (KEPT_DTYPE) in seq order
-    version: int = 0
     hwm: dict = field(default_factory=dict)  # rule name -> highest watched time
     full_days: dict = field(default_factory=dict)  # rule -> {day: [n, sums..., maxes...]}
     water_days: dict = field(default_factory=dict)  # rule -> {day: micro-units}
@@ -91,86 +62,17 @@ class HomeState:
         return cls(**json.loads(text))
 
 
-def _gap_flags(gap: pd.Series) -> tuple[pd.Series, pd.Series, pd.Series]:
-    return (
-        (gap <= ADMIT_MAX_GAP).fillna(False),
-        (gap == TWO_DAY_GAP).fillna(False),
-        (gap >= TEN_DAY_MIN_GAP).fillna(False),
-    )
-
-
-def merge_batch(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Place a batch's readings in seq order after the home's kept readings.
-
-    Returns ``(new, corrected)``: the batch's new readings with ``gap``, and
-    kept readings whose gap changed because a new reading landed just before
-    them (with their new ``gap`` and their previous feed flags as
-    ``was_admitted``, ``was_two_day_late``, ``was_ten_day_late``).  Copies,
-    within the batch or of processed readings, are dropped.
-    """
-    st.version += 1
+def order_batch(pdf: pd.DataFrame, st: HomeState) -> pd.DataFrame:
+    """The batch's new readings in seq order with their ``gap``; copies of earlier ones are dropped."""
     pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
-    if st.last_seq is None or (not pdf.empty and int(pdf["seq"].iloc[0]) > st.last_seq):
-        return _append_in_order(pdf.reset_index(drop=True), st)
-    kept = unpack_kept(st.recent)
-    if not kept.empty:
-        pdf = pdf[~pdf["seq"].isin(kept["seq"])]
+    if st.last_seq is not None:
+        pdf = pdf[pdf["seq"] > st.last_seq]
     pdf = pdf.reset_index(drop=True)
-    empty_corr = pd.DataFrame(
-        columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
-    )
-    if pdf.empty:
-        return pdf.assign(gap=pd.Series(dtype="float64")), empty_corr
-    cols = ["seq", "timeday", "w1"]
-    parts = [kept[cols].assign(_new=False)] if not kept.empty else []
-    both = pd.concat(parts + [pdf[cols].assign(_new=True)], ignore_index=True)
-    both = both.sort_values("seq", kind="stable").reset_index(drop=True)
-    prev = both["timeday"].shift(1).astype("float64")
-    both["gap"] = prev - both["timeday"].astype("float64")
-    adm, two, ten = _gap_flags(both["gap"])
-    both["adm"], both["two"], both["ten"] = adm, two, ten
-
-    new = pdf.merge(both.loc[both["_new"], ["seq", "gap"]], on="seq", how="left")
-    old = both.loc[~both["_new"]].merge(kept.drop(columns=["timeday", "w1"]), on="seq", suffixes=("", "_was"))
-    same_gap = (old["gap"] == old["gap_was"]) | (old["gap"].isna() & old["gap_was"].isna())
-    changed = old[~same_gap]
-    corrected = changed.rename(
-        columns={"adm_was": "was_admitted", "two_was": "was_two_day_late", "ten_was": "was_ten_day_late"}
-    )[["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]]
-
-    st.recent = pack_kept(both)
-    st.last_seq = int(both["seq"].iloc[-1])
-    st.last_t = int(both["timeday"].iloc[-1])
-    return new, corrected
-
-
-def _append_in_order(pdf: pd.DataFrame, st: HomeState) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The common case: every new reading comes after all processed ones.
-
-    Gaps come from a shift, nothing is corrected, and the kept readings are
-    extended without re-sorting.
-    """
     prev = pdf["timeday"].shift(1).astype("float64")
-    prev.iloc[0] = np.nan if st.last_t is None else float(st.last_t)
-    pdf = pdf.assign(gap=prev - pdf["timeday"].astype("float64"))
-    adm, two, ten = _gap_flags(pdf["gap"])
-    added = pd.DataFrame(
-        {"seq": pdf["seq"], "timeday": pdf["timeday"], "w1": pdf["w1"], "gap": pdf["gap"], "adm": adm, "two": two, "ten": ten}
-    )
-    kept = unpack_kept(st.recent)
-    both = pd.concat([kept, added], ignore_index=True) if not kept.empty else added
-    st.recent = pack_kept(both)
-    st.last_seq = int(pdf["seq"].iloc[-1])
-    st.last_t = int(pdf["timeday"].iloc[-1])
-    corrected = pd.DataFrame(
-        columns=["seq", "timeday", "w1", "gap", "was_admitted", "was_two_day_late", "was_ten_day_late"]
-    )
-    return pdf, corrected
-
-
-def order_batch(pdf: pd.DataFrame, st: HomeState) -> pd.DataFrame:
-    """The batch's new readings in seq order with their ``gap``."""
-    return merge_batch(pdf, st)[0]
+    if not pdf.empty:
+        prev.iloc[0] = np.nan if st.last_t is None else float(st.last_t)
+        st.last_seq, st.last_t = int(pdf["seq"].iloc[-1]), int(pdf["timeday"].iloc[-1])
+    return pdf.assign(gap=prev - pdf["timeday"].astype("float64"))
 
 
 def flags(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -178,9 +80,9 @@ def flags(pdf: pd.DataFrame) -> pd.DataFrame:
     th1 = pdf["th1"].fillna(0) if "th1" in pdf else pd.Series(0, index=pdf.index)
     return pdf.assign(
         is_full=th1 > 0,
-        admitted=(gap <= ADMIT_MAX_GAP).fillna(False),
-        two_day_late=(gap == TWO_DAY_GAP).fillna(False),
-        ten_day_late=(gap >= TEN_DAY_MIN_GAP).fillna(False),
+        admitted=(gap <= ADMIT_MAX_GAP_S).fillna(False),
+        two_day_late=(gap == TWO_DAY_GAP_S).fillna(False),
+        ten_day_late=(gap >= TEN_DAY_MIN_GAP_S).fillna(False),
         day_n=np.floor_divide(pdf["timeday"].astype("int64"), DAY),
     )
 

@@ -1,10 +1,28 @@
-"""The per-home stream tracker against a brute-force replay, without Spark."""
+"""The per-home line of readings against a brute-force replay, without Spark."""
 
+import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterline.streaming.tracker import HomeState, merge_batch
+from meterline.streaming.routing import BLOCK_BITS, READING, place
+from meterline.streaming.tracker import HomeState, order_batch
+
+
+class Store:
+    """A home's blocks, and which of them were touched."""
+
+    def __init__(self):
+        self.blocks, self.held, self.touched = np.zeros(0, np.int64), {}, set()
+
+    def load(self, block):
+        self.touched.add(block)
+        return self.held[block]
+
+    def add(self, rows):
+        self.touched.clear()
+        self.blocks, new, placed = place(np.array(rows, READING), self.blocks, self.load, self.held.__setitem__)
+        return new, placed
 
 
 def _brute(readings: dict[int, int]) -> dict[int, float | None]:
@@ -15,39 +33,50 @@ def _brute(readings: dict[int, int]) -> dict[int, float | None]:
     return out
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=300, deadline=None)
 @given(
-    st.dictionaries(st.integers(0, 300), st.integers(0, 40).map(lambda d: 1_700_000_000 + d * 3600), min_size=1, max_size=60),
+    st.dictionaries(st.integers(0, 12 << BLOCK_BITS), st.integers(0, 40).map(lambda d: 1_700_000_000 + d * 3600), min_size=1, max_size=60),
     st.randoms(use_true_random=False),
     st.integers(1, 6),
 )
 def test_any_arrival_order_gives_seq_order_gaps(readings, rnd, n_batches):
     # Made-up readings of one home arrive in a random order, with a resent
-    # copy of some of them, cut into random batches; the state goes through
-    # its serialised form between batches, as it does between micro-batches.
+    # copy of some of them, cut into random batches.
     rows = [(seq, t) for seq, t in readings.items()]
     rows += [r for r in rows if rnd.random() < 0.2]
     rnd.shuffle(rows)
     cuts = sorted(rnd.sample(range(1, len(rows)), min(n_batches - 1, len(rows) - 1))) if len(rows) > 1 else []
-    batches = [rows[i:j] for i, j in zip([0, *cuts], [*cuts, len(rows)])]
-    state = None
-    final: dict[int, float | None] = {}
-    for batch in batches:
-        st_ = HomeState.loads(state)
-        pdf = pd.DataFrame(batch, columns=["seq", "timeday"]).assign(w1=0.5)
-        new, corrected = merge_batch(pdf, st_)
-        for frame in (new, corrected):
-            for r in frame.itertuples(index=False):
-                final[int(r.seq)] = None if pd.isna(r.gap) else float(r.gap)
-        state = st_.dumps()
-    assert final == _brute(readings)
+    store, final, n_new = Store(), {}, 0
+    for i, j in zip([0, *cuts], [*cuts, len(rows)]):
+        new, placed = store.add(rows[i:j])
+        n_new += len(new)
+        for r in placed.itertuples(index=False):
+            final[int(r.seq)] = None if pd.isna(r.gap) else float(r.gap)
+    assert final == _brute(readings) and n_new == len(readings)
 
 
 def test_half_of_a_long_history_arriving_late_is_kept():
     n = 12_000
-    rows = pd.DataFrame({"seq": range(n), "timeday": [900 * i for i in range(n)], "w1": 0.0})
-    state = HomeState()
-    newer, _ = merge_batch(rows.iloc[n // 2 :].copy(), state)
-    older, corrected = merge_batch(rows.iloc[: n // 2].copy(), state)
+    rows = [(i, 900 * i) for i in range(n)]
+    store = Store()
+    newer, _ = store.add(rows[n // 2 :])
+    older, placed = store.add(rows[: n // 2])
     assert len(newer) + len(older) == n
-    assert corrected["seq"].tolist() == [n // 2]
+    assert sorted(set(placed["seq"]) - set(range(n // 2))) == [n // 2]
+
+
+def test_a_batch_touches_only_blocks_beside_its_readings():
+    store = Store()
+    store.add([(2 * i, 900 * i) for i in range(200_000)])
+    for rows in ([(400_001, 5)], [(200_001, 5), (200_003, 6)], [(7, 5), (8, 5)]):
+        store.add(rows)
+        assert len(store.touched) <= 3
+
+
+def test_state_of_day_closing_streams_does_not_grow():
+    state, sizes = HomeState(), []
+    for batch in range(30):
+        rows = pd.DataFrame({"seq": range(batch * 100, batch * 100 + 120), "timeday": [900 * i for i in range(batch * 100, batch * 100 + 120)]})
+        assert len(order_batch(rows, state)) == (120 if batch == 0 else 100)  # the first twenty are copies
+        sizes.append(len(state.dumps()))
+    assert max(sizes) - min(sizes) < 10
