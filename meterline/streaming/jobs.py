@@ -18,7 +18,7 @@ from meterline.operators.rollup import full_day_aggs
 from meterline.schema import READING_SCHEMA, SECONDS_PER_DAY, SENSORS
 from meterline.sources.readings import is_full
 from meterline.streaming import processors as P
-from meterline.streaming import routing as R
+from meterline.streaming import routing
 
 MESSAGE_SCHEMA = "msg_id long, home_id long, seq long, received_at timestamp, redelivered boolean, body string"
 
@@ -78,7 +78,7 @@ ROUTING_COLUMNS = ["home_id", "seq", "timeday", "gap", "admitted", "two_day_late
 
 def late_routing(readings: DataFrame) -> DataFrame:
     """Gap and feeds per reading; a reading may be re-emitted with a later ``version``."""
-    return R.per_home(readings, R.LateRouting(), R.ROUTING_SCHEMA, "Append")
+    return routing.late_routing(readings)
 
 
 def final_routing(routed: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def watermark_readings_global(readings: DataFrame, delay: str = "1 second") -> D
 
 def tumbling_day_counts(readings: DataFrame) -> DataFrame:
     """Readings per home and UTC day window; copies once, nothing dropped."""
-    counts = R.per_home(readings, R.DayCounts(), R.DAY_COUNT_SCHEMA, "Update")
+    counts = routing.day_counts(readings)
     start = F.col("day_n") * SECONDS_PER_DAY
     return counts.select(
         "home_id",

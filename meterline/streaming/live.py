@@ -16,8 +16,9 @@ A store is a folder with these tables:
 * ``work``: steps of the micro-batch at hand.  Reading them back keeps plans
   short, and a lost executor repeats one step only.
 
-Readings that follow all earlier ones of their home, which is nearly all of
-them, need only that progress.  A home with a reading that belongs further back
+Resent copies are dropped on the way here (``streaming.routing``).  Readings that
+follow all earlier ones of their home, which is nearly all of them, need only
+that progress.  A home with a reading that belongs further back
 is worked out again from its stored readings.  A micro-batch that is run again
 replaces its own output and starts from the same progress, so nothing is lost
 or repeated.  A store therefore belongs to one checkpoint.  ``streaming.upkeep``

@@ -14,14 +14,24 @@ from typing import Any
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from meterline.schema import ADMIT_MAX_GAP_S, SECONDS_PER_DAY, TEN_DAY_MIN_GAP_S, TWO_DAY_GAP_S
+from pyspark.sql.types import StructField, StructType
+
+from meterline.schema import (
+    ADMIT_MAX_GAP_S,
+    SECONDS_PER_DAY,
+    SENSOR_TYPES,
+    SENSORS,
+    TEN_DAY_MIN_GAP_S,
+    TWO_DAY_GAP_S,
+)
 
 #: Sequence numbers of a block: at most 16 KB of readings.
 BLOCK_BITS = 10
 READING = np.dtype([("seq", "<i8"), ("timeday", "<i8")])
 NONE = np.zeros(0, READING)
+KEY = ["home_id", "seq", "timeday"]
 
 ROUTING_SCHEMA = (
     "home_id long, seq long, timeday long, gap long, admitted boolean, two_day_late boolean, ten_day_late boolean, version long"
@@ -128,11 +138,37 @@ class DayCounts(HomeLine):
         yield pd.DataFrame({"home_id": key[0], "day_n": days, "n_rows": totals}).astype("int64")
 
 
+class FirstCopies(HomeLine):
+    """Rows of readings that the home hasn't sent before."""
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        for frame in rows:
+            _, new, _ = self.add(frame)
+            yield frame[frame["seq"].isin(new["seq"])].drop_duplicates("seq")
+
+
 def per_home(readings: DataFrame, processor: HomeLine, schema: str, mode: str) -> DataFrame:
     """Run a processor over a stream of readings.  State of many keys per home needs the RocksDB state store."""
     readings.sparkSession.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     )
-    rows = readings.select("home_id", "seq", "timeday")
-    return rows.groupBy("home_id").transformWithStateInPandas(processor, schema, mode, "None")
+    return readings.groupBy("home_id").transformWithStateInPandas(processor, schema, mode, "None")
+
+
+def late_routing(readings: DataFrame) -> DataFrame:
+    return per_home(readings.select(*KEY), LateRouting(), ROUTING_SCHEMA, "Append")
+
+
+def day_counts(readings: DataFrame) -> DataFrame:
+    return per_home(readings.select(*KEY), DayCounts(), DAY_COUNT_SCHEMA, "Update")
+
+
+def first_copies(readings: DataFrame) -> DataFrame:
+    """A stream of readings without resent copies, whichever micro-batch the first one came in.
+
+    Sensors pass through the state's workers as text, so that no value changes.
+    """
+    sensors = F.to_json(F.struct(*SENSORS)).alias("sensors")
+    new = per_home(readings.select(*KEY, sensors), FirstCopies(), "home_id long, seq long, timeday long, sensors string", "Append")
+    return new.withColumn("sensors", F.from_json("sensors", StructType([StructField(s, t) for s, t in SENSOR_TYPES.items()]))).select(*KEY, "sensors.*")

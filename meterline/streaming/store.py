@@ -31,6 +31,7 @@ from meterline.plans.store import STORE_PURGE_METRICS_SQL
 from meterline.sources.tables import path_exists
 from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL
 from meterline.streaming.live import publish_batch
+from meterline.streaming.routing import first_copies
 
 
 def _existing_keys(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
@@ -101,7 +102,9 @@ def _publish(readings: DataFrame, store: str, checkpoint: str, available_now: bo
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch, batch_id, store, daily)
 
-    writer = readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    # Without this, a copy would look like a reading received late, and its home would be read back.
+    new = first_copies(readings)
+    writer = new.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 

@@ -43,6 +43,17 @@ def test_batch_run_again_and_copies_change_nothing(spark, messages, scratch):
     assert spark.read.parquet(f"{scratch}/points/batch_id=2").count() == 0
 
 
+def test_batch_of_copies_reaches_no_stored_reading(spark, messages, scratch):
+    table, want = messages
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    for _ in range(2):
+        table.coalesce(1).write.mode("append").parquet(landing)
+        ST.publish_points(ST.decoded_stream(S.message_stream(spark, landing)), store, f"{scratch}/ck").awaitTermination()
+    batches = spark.read.parquet(f"{store}/readings").groupBy("batch_id").count().collect()
+    assert [(r.batch_id, r["count"] > 0) for r in batches] == [(0, True)]
+    assert_same_rows(stored_points(spark, store).collect(), want)
+
+
 def test_upkeep_between_batches(spark, messages, scratch):
     """Compacting after each batch changes nothing, even where later readings take points back."""
     table, want = messages
