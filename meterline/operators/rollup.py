@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import exact_sum, utc_day
+from meterline.functions.columns import day_start_s, exact_sum, utc_day
+from meterline.operators.arrival import BLOCK
 from meterline.operators.lateness import admitted
-from meterline.schema import APPLIANCE_METRICS
+from meterline.schema import APPLIANCE_METRICS, SECONDS_PER_DAY
 from meterline.sources.readings import is_full
 
 def _z(name: str) -> Column:
@@ -65,6 +66,35 @@ def daily_water(rows: DataFrame) -> DataFrame:
     )
 
 
+def daily_water_under_watermark(gapped: DataFrame, delay_s: int = SECONDS_PER_DAY) -> DataFrame:
+    """``sumW1`` per home and day over the rows that ``lateness.watermark_kept`` keeps, in one scan.
+
+    ``gapped`` comes with its arrival blocks.  Whether a row comes too late for
+    its day depends on the latest time before it: in its own block, which one
+    window tells, or in earlier blocks, which is the same for the whole block.
+    So rows are summed by block and day first, and sums of days that earlier
+    blocks had closed are left out.
+    """
+    day_end = day_start_s(utc_day()) + SECONDS_PER_DAY
+    before = Window.partitionBy("home_id", BLOCK).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = F.coalesce(day_end > F.max("timeday").over(before) - delay_s, F.lit(True))
+    water = F.when(F.col("_in_time"), F.coalesce(F.col("w1"), F.lit(0.0)).cast("decimal(24,6)"))
+    sums = (
+        gapped.filter(admitted())
+        .withColumn("_in_time", in_time)
+        .groupBy("home_id", BLOCK, utc_day().alias("day"))
+        .agg(F.sum(water).alias("_water"), F.max("timeday").alias("_latest"))
+    )
+    earlier = Window.partitionBy("home_id").orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    still_open = day_start_s("day") + SECONDS_PER_DAY > F.col("_earlier") - delay_s
+    return (
+        sums.withColumn("_earlier", F.max("_latest").over(earlier))
+        .filter(F.col("_water").isNotNull() & F.coalesce(still_open, F.lit(True)))
+        .groupBy("home_id", "day")
+        .agg(F.sum("_water").cast("double").alias("sumW1"))
+    )
+
+
 def daily_metrics(gapped: DataFrame) -> DataFrame:
     """All ten daily figures in one conditional aggregate.
 

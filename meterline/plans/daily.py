@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.arrival import DEFAULT_BLOCK_BITS
 from meterline.operators.balance import residual_asof_daily, with_residuals
-from meterline.operators.lateness import admitted, arrival_gaps, watermark_kept
+from meterline.operators.lateness import admitted, arrival_gaps
 from meterline.operators.rollup import (
     appliance_running_sum,
     appliance_total,
@@ -27,6 +27,7 @@ from meterline.operators.rollup import (
     daily_full_metrics,
     daily_metrics,
     daily_water,
+    daily_water_under_watermark,
     with_meter_deltas,
 )
 from meterline.schema import REPORT_METRICS
@@ -161,7 +162,7 @@ def residual_asof_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_drop_w1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily water as a one-day event-time watermark per home leaves it."""
     readings = load_readings(spark, tables_dir).select("home_id", "seq", "timeday", "w1")
-    return daily_water(watermark_kept(gapped_readings(readings, keep_block=True)))
+    return daily_water_under_watermark(gapped_readings(readings, keep_block=True))
 
 
 def daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

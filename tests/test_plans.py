@@ -70,3 +70,11 @@ def test_backfill_clears_a_day_that_lost_its_readings(spark, data_root, scratch)
 @pytest.mark.parametrize("job", [ingest.message_decode_batch_job, ingest.log_ingest_readings_job, ingest.log_to_message_files_job])
 def test_each_body_is_parsed_once(spark, data_root, job):
     assert _plan(job(spark, f"{data_root}/sf0.001")).count("from_json") == 1
+
+
+@pytest.mark.parametrize("job", [publish.metric_points_publish_job, daily.watermark_drop_w1_job])
+def test_gap_scan_runs_once(spark, data_root, job):
+    """The plan that ran reads the readings for the scan and for its summary of blocks."""
+    df = job(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert _plan(df).split("== Initial Plan ==")[0].count("FileScan") == 2

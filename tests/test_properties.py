@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterline.operators.lateness import admitted, arrival_gaps, ten_days_late, two_days_late, watermark_kept
+from meterline.operators.rollup import daily_water_under_watermark
 from meterline.plans import daily, late
 from meterline.schema import READING_SCHEMA
 
@@ -104,6 +105,12 @@ def test_gaps_and_watermark_match_brute_force(spark, rows, bits):
     g_block = arrival_gaps(dedup, block_bits=bits, stored=df, keep_block=True)
     kept_block = {(r.home_id, r.seq) for r in watermark_kept(g_block, block_bits=bits).collect()}
     assert kept_block == want_kept
+    want_water: dict = {}
+    for key in want_kept:
+        t, w = first[key]
+        day = (key[0], dt.date(1970, 1, 1) + dt.timedelta(t // 86400))
+        want_water[day] = round(want_water.get(day, 0) + w, 2)
+    assert {(r.home_id, r.day): round(r.sumW1, 2) for r in daily_water_under_watermark(g_block).collect()} == want_water
 
 
 def test_asof_join_equals_single_pass(spark, data_root):
