@@ -30,8 +30,8 @@ RESULTS = "n_words long, n_hit long, items array<string>, clean string"
 class WindowSet:
     """Windows of benchmark items by their number of words."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
+    def __init__(self, items: list[tuple[str | None, str]], size: int):
+        self.items: dict[bytes, set[str | None]] = defaultdict(set)
         codes: dict[int, set[int]] = defaultdict(set)
         words = Words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC, lower=True)
         for i, (item, _) in enumerate(items):
@@ -47,10 +47,10 @@ class WindowSet:
             self.marks[length] = np.zeros(1 << 20, bool)
             self.marks[length][(x >> U(44)).astype(np.int64)] = True
 
-    def hits(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
+    def hits(self, words: Words) -> tuple[np.ndarray, list[set[str | None]]]:
         """True for each word inside a known window, and the items found in each text."""
         starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        found: list[set[str]] = [set() for _ in words.counts]
+        found: list[set[str | None]] = [set() for _ in words.counts]
         for length, known in self.codes.items():
             codes = gram_codes(words.codes, length)
             at = np.flatnonzero(self.marks[length][(codes >> U(44)).astype(np.int64)])
@@ -89,11 +89,12 @@ def find_benchmark_passages(
     are the ids found, as strings; ``clean`` is the text without the stretches
     from the first to the last byte of adjoining hit words, and the very same
     text where nothing is hit.  All rows and columns stay; input columns with
-    a result's name are replaced.  Null texts have no words, items without an
-    id or words are passed over, and an empty benchmark hits nothing.
+    a result's name are replaced.  Null texts have no words.  Items without words
+    are passed over, those without an id hit words but are not listed, and an
+    empty benchmark hits nothing.
     """
     checkpoint_root(docs.sparkSession)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words")).dropna()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words")).dropna(subset="words")
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     passes = 1 + size // PASS_BYTES
     out = docs
@@ -103,7 +104,7 @@ def find_benchmark_passages(
     return out.drop("_hit")
 
 
-def _one_pass(docs: DataFrame, items: list[tuple[str, str]], text_col: str, window: int, again: bool) -> DataFrame:
+def _one_pass(docs: DataFrame, items: list[tuple[str | None, str]], text_col: str, window: int, again: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     held: list[WindowSet] = []
 
@@ -127,7 +128,7 @@ def _one_pass(docs: DataFrame, items: list[tuple[str, str]], text_col: str, wind
         return {
             "n_words": pa.array(words.counts),
             "n_hit": pa.array(n_hit),
-            "items": pa.array([sorted(x) for x in found], pa.list_(pa.string())),
+            "items": pa.array([sorted(x - {None}) for x in found], pa.list_(pa.string())),
             "clean": clean,
             "_hit": pa.array([x.tobytes() for x in cuts], pa.binary()),
         }

@@ -11,12 +11,14 @@ bucket is gathered anywhere, however many rows it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterline.session import checkpoint_root
 from meterline.sources.tables import read_table
 
 #: Over 0.9 of the true ten nearest are found where these lie at 65 degrees, among 50,000 vectors of 64 dimensions.
@@ -66,12 +68,13 @@ class Queries:
             found = buckets(unit(vectors), t, PROBES)
             self.probed[t, found, np.arange(len(ids))[:, None]] = True
 
-    def compare(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places of queries, ids and distances of the rows that share a probed bucket."""
-        turned = unit(vectors)
-        share = np.zeros((len(ids), len(self.ids)), bool)
-        for t in range(TABLES):
-            share |= self.probed[t][buckets(turned, t, 1)[:, 0]]
+    def compare(self, ids: np.ndarray, vectors: np.ndarray, everywhere: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of queries, ids and distances of the rows that share a probed bucket, or of all rows."""
+        share = np.full((len(ids), len(self.ids)), everywhere)
+        if not everywhere:
+            turned = unit(vectors)
+            for t in range(TABLES):
+                share |= self.probed[t][buckets(turned, t, 1)[:, 0]]
         share &= ids[:, None] != self.ids[None]
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for q in np.flatnonzero(share.any(axis=0)):
@@ -100,7 +103,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, nearest: int = NEAREST)
     non-finite components, take no part; nor do rows without an id or whose
     number of components is not the queries' largest.  Of rows that share an
     id the nearest counts; of queries that share one, the first by content.
-    Neighbours missing from every probed bucket are not found.
+    A query whose buckets hold fewer than ``nearest`` rows is compared with all;
+    other neighbours missing from every probed bucket are not found.
     """
     usable = F.expr("vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)")
     columns = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")]
@@ -108,18 +112,26 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, nearest: int = NEAREST)
     size = queries.agg(F.max(F.size("embedding"))).first()[0]
     rows = rows.where(F.size("embedding") == F.lit(size))
     queries = queries.where(F.size("embedding") == F.lit(size)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks = 1 + queries.count() // QUERY_BLOCK
-    parts = [_search(rows, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == k), nearest) for k in range(blocks)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+    checkpoint_root(rows.sparkSession)
+    found = _search_all(rows, queries, nearest).checkpoint()
+    complete = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= nearest)
+    short = queries.join(complete, F.col("vec_id") == F.col("query_id"), "left_anti").checkpoint()
+    if not short.isEmpty():
+        found = found.union(_search_all(rows, short, nearest, everywhere=True))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search(rows: DataFrame, block: DataFrame, nearest: int) -> DataFrame:
+def _search_all(rows: DataFrame, queries: DataFrame, nearest: int, everywhere: bool = False) -> DataFrame:
+    """Each task's nearest rows of each query, by blocks of queries."""
+    blocks = 1 + queries.count() // QUERY_BLOCK
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    return reduce(DataFrame.union, [_search(rows, queries.where(part == k), nearest, everywhere) for k in range(blocks)])
+
+
+def _search(rows: DataFrame, block: DataFrame, nearest: int, everywhere: bool) -> DataFrame:
     found = block.collect()
     ids = np.array([r.vec_id for r in found], np.int64)
     shared = rows.sparkSession.sparkContext.broadcast((ids, np.array([r.embedding for r in found], np.float64)))
@@ -134,7 +146,7 @@ def _search(rows: DataFrame, block: DataFrame, nearest: int) -> DataFrame:
             for first in range(0, batch.num_rows, ROW_BLOCK):
                 part = batch.slice(first, ROW_BLOCK)
                 values = part.column("embedding").flatten().to_numpy().reshape(part.num_rows, -1)
-                near = queries.compare(part.column("vec_id").to_numpy(), values)
+                near = queries.compare(part.column("vec_id").to_numpy(), values, everywhere)
                 held = best(*(np.concatenate(x) for x in zip(held, near, strict=True)), nearest)
         yield pa.RecordBatch.from_arrays([pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2])], names=["query_id", "vec_id", "score"])
 

@@ -41,8 +41,8 @@ def test_cache_is_used_and_extended(spark, scratch, tokenizer_file):
 @pytest.mark.parametrize("pass_bytes", [8 << 20, 10])
 def test_benchmark_passages(spark, monkeypatch, pass_bytes):
     monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
-    items = spark.createDataFrame([(7, "One two, three four!"), (8, "six SEVEN"), (9, None), (10, "?!")], "item_id long, text string")
-    texts = [(1, "x one TWO three; y"), (2, "a six seven b"), (3, "one two"), (4, None), (5, "two three four, six-seven")]
+    items = spark.createDataFrame([(7, "One two, three four!"), (8, "six SEVEN"), (9, None), (10, "?!"), (None, "no id here"), (None, "one two three")], "item_id long, text string")
+    texts = [(1, "x one TWO three; y"), (2, "a six seven b"), (3, "one two"), (4, None), (5, "two three four, six-seven"), (6, "so no id here")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, items int")
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.clean) for r in find_benchmark_passages(docs, items, window=3).collect()}
     assert got == {
@@ -51,7 +51,9 @@ def test_benchmark_passages(spark, monkeypatch, pass_bytes):
         3: (2, 0, [], "one two"),
         4: (0, 0, [], None),
         5: (5, 5, ["7", "8"], ""),
+        6: (4, 3, [], "so "),
     }
+    assert find_benchmark_passages(docs.limit(0), items).count() == 0
 
 
 def test_packing_keeps_every_byte_and_the_rules(spark):
