@@ -7,54 +7,83 @@ all stages to the ``documents`` table of a folder.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.decontamination import find_benchmark_passages
 from meterline.llm.near_dedup import near_duplicate_groups
 from meterline.llm.packing import pack_documents, same_text
+from meterline.llm.rows import with_text_results
 from meterline.llm.suffix_dedup import remove_repeats
 from meterline.llm.toxicity import score_toxicity, toxicity_labels
 from meterline.session import scratch_path
 from meterline.sources.tables import read_table
 
 
-def with_text(docs: DataFrame, columns: list[str], text: Column) -> DataFrame:
-    """The documents' columns with a new text and its length."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
-    return changed.select(*columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """Id and text of the documents, with all other columns in one, where no result can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *others).alias("_others"))
+
+
+def restored(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` for rows that were ``keyed``, with a new text and its length if one is given."""
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("_others")[c] for c in docs.columns}
+    if text is not None:
+        columns["text"] = text
+        if "n_chars" in columns:
+            columns["n_chars"] = F.coalesce(F.length(text), F.lit(0)).cast("long")
+    return rows.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
+    """Documents that the toxicity classifier doesn't reject.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     training = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, training, toxicity_labels(spark, sf_dir))
-    return scored.where("predicted = 0").select(*docs.columns)
+    scored = score_toxicity(keyed(docs), training, toxicity_labels(spark, sf_dir))
+    return restored(scored.where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows with the same id and text one stays.
+    Of rows with the same id and text one stays.  Documents without words are
+    like no other, so all of them stay.
     """
-    others = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    digest = docs.join(others, "doc_id", "left_anti").withColumn("_digest", F.xxhash64("text"))
-    return digest.dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)
+    others = near_duplicate_groups(docs.select("doc_id", "text")).where("NOT kept").select("doc_id").distinct()
+    digest = keyed(docs).join(others, "doc_id", "left_anti").withColumn("_digest", F.xxhash64("text"))
+    return restored(digest.dropDuplicates(["doc_id", "_digest"]), docs)
+
+
+def text_left(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The texts without their removed bytes; of characters cut in two nothing stays."""
+    left = []
+    for text, removed in zip(batch.column("text"), batch.column("removed").to_pylist(), strict=True):
+        if removed:
+            data = text.as_py().encode()
+            edges = [0, *[x for span in removed for x in (span["start"], span["end"])], len(data)]
+            left.append("".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2])))
+        else:
+            left.append(text.as_py())
+    return {"left": pa.array(left, pa.string())}
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the byte strings that occur more than once; characters cut in two go too."""
-    cut = remove_repeats(docs)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return with_text(cut, docs.columns, F.when(F.size("removed") > 0, whole).otherwise(F.col("text")))
+    """Documents without the byte strings that occur more than once; every copy goes.
+
+    All rows stay, those without text as they are.
+    """
+    cut = with_text_results(remove_repeats(keyed(docs)).drop("kept"), "text", "left string", text_left)
+    return restored(cut, docs, F.col("left"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return with_text(found, docs.columns, F.col("clean"))
+    """Documents without passages of the benchmark; all rows stay, those without text as they are."""
+    found = find_benchmark_passages(keyed(docs), read_table(spark, sf_dir, "benchmark"))
+    return restored(found, docs, F.col("clean"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
