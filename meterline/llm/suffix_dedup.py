@@ -90,13 +90,23 @@ def compare_surroundings(grams: np.ndarray, around: np.ndarray, _run: np.ndarray
     return out
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def widen(text: np.ndarray, gone: np.ndarray) -> None:
+    """Mark the other bytes of characters that lose some, in place; a character has four at most."""
+    inside = (text[1:] & 0xC0) == 0x80
+    for _ in range(3):
+        gone[1:] |= inside & gone[:-1]
+        gone[:-1] |= inside & gone[1:]
+
+
+def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, characters: bool = False) -> DataFrame:
     """Add ``kept`` (the bytes that stay, binary) and ``removed`` (maximal byte stretches that go).
 
     All rows and columns stay; input columns named ``kept`` or ``removed`` are
     replaced.  Strings are judged on the input, every copy is removed, and
     matches never cross texts.  A null or empty text has no bytes; one shorter
     than ``length`` is kept whole.  Repeated rows are copies of each other.
+    With ``characters``, a character that loses some bytes goes as a whole, so
+    that ``kept`` is text again.
     Memory grows with the longest single text, about 60 bytes for each of its bytes.
     """
     packed = bl.pack_blocks(docs, text_col)
@@ -116,6 +126,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = read(row["payload"])
                 gone = block.removed(bl.answer_codes(row["answers"]), bl.answer_codes(row["repeats"]))
+                if characters:
+                    widen(block.text, gone)
                 yield extended_batch(block.rows, cut_texts(block.text, block.offsets, gone))
 
     judged = bl.merge_runs(bl.send_runs(packed, grams, ranges), compare_surroundings).checkpoint()

@@ -51,6 +51,15 @@ def test_repeated_strings_are_removed_everywhere(spark, length):
         assert len(got[i].removed) == sum(g and (k == 0 or not gone[k - 1]) for k, g in enumerate(gone))
 
 
+def test_whole_characters_go(spark):
+    """The repeated string begins and ends inside characters; both go, and a mark for broken text stays."""
+    shared = "".join(f"{i}\u20ac" for i in range(100))
+    texts = ["a \ufffd\U0001f600" + shared + "\u00e9", "b \U0001f680" + shared + "\u00ea"]  # the inner bytes of the outer characters are alike
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(rows, characters=True).collect()}
+    assert got == {0: "a \ufffd", 1: "b "}
+
+
 @pytest.mark.parametrize("window", [3, 13])
 def test_passages_of_earlier_documents_are_removed(spark, window):
     texts = spliced_texts(window, ["a", "b", "é", "dd", "A", "e,"], 5 * window, joint=" \n")
