@@ -7,14 +7,12 @@ all stages to the ``documents`` table of a folder.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.decontamination import find_benchmark_passages
 from meterline.llm.near_dedup import near_duplicate_groups
 from meterline.llm.packing import pack_documents, same_text
-from meterline.llm.rows import with_text_results
 from meterline.llm.suffix_dedup import remove_repeats
 from meterline.llm.toxicity import score_toxicity, toxicity_labels
 from meterline.session import scratch_path
@@ -58,26 +56,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return restored(digest.dropDuplicates(["doc_id", "_digest"]), docs)
 
 
-def text_left(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    """The texts without their removed bytes; of characters cut in two nothing stays."""
-    left = []
-    for text, removed in zip(batch.column("text"), batch.column("removed").to_pylist(), strict=True):
-        if removed:
-            data = text.as_py().encode()
-            edges = [0, *[x for span in removed for x in (span["start"], span["end"])], len(data)]
-            left.append("".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2])))
-        else:
-            left.append(text.as_py())
-    return {"left": pa.array(left, pa.string())}
-
-
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the byte strings that occur more than once; every copy goes.
 
     All rows stay, those without text as they are.
     """
-    cut = with_text_results(remove_repeats(keyed(docs)).drop("kept"), "text", "left string", text_left)
-    return restored(cut, docs, F.col("left"))
+    cut = remove_repeats(keyed(docs), characters=True)
+    left = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return restored(cut, docs, left)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
