@@ -30,7 +30,6 @@ from meterline.schema import (
 #: Sequence numbers of a block: at most 16 KB of readings.
 BLOCK_BITS = 10
 READING = np.dtype([("seq", "<i8"), ("timeday", "<i8")])
-NONE = np.zeros(0, READING)
 KEY = ["home_id", "seq", "timeday"]
 
 ROUTING_SCHEMA = (
@@ -45,9 +44,9 @@ def place(
     """Add readings to a home's line.
 
     ``blocks`` are the numbers of the blocks that hold readings, in order.
-    Returns them as they are afterwards, the readings that are new, and
-    ``(seq, timeday, gap)`` of these and of the readings right behind them,
-    whose gap may have changed.
+    Returns them as they are afterwards, the readings that are new, and these
+    together with the readings right behind them, whose ``gap`` may have
+    changed; ``gap_before`` is what it was.
     """
     rows = rows[np.unique(rows["seq"], return_index=True)[1]]
     number = rows["seq"] >> BLOCK_BITS
@@ -56,7 +55,7 @@ def place(
     at = np.searchsorted(after, touched)
     held, new = [], []
     for block in after[np.unique(np.clip(np.concatenate([at - 1, at, at + 1]), 0, len(after) - 1))].tolist():
-        known = load(block) if block in blocks else NONE
+        known = load(block) if block in blocks else rows[:0]
         added = rows[number == block]
         added = added[~np.isin(added["seq"], known["seq"])]
         both = np.concatenate([known, added])
@@ -68,20 +67,26 @@ def place(
     line, is_new = np.concatenate(held), np.concatenate(new)
     gap = np.full(len(line), np.nan)
     gap[1:] = line["timeday"][:-1] - line["timeday"][1:]
+    gap_before, known_times = np.full(len(line), np.nan), line["timeday"][~is_new]
+    gap_before[np.flatnonzero(~is_new)[1:]] = known_times[:-1] - known_times[1:]
     behind = np.concatenate([[False], is_new[:-1]])
-    placed = pd.DataFrame({"seq": line["seq"], "timeday": line["timeday"], "gap": gap})[is_new | behind]
+    columns = {name: line[name] for name in line.dtype.names}
+    placed = pd.DataFrame({**columns, "gap": gap, "gap_before": gap_before})[is_new | behind]
     return after, line[is_new], placed
 
 
 class HomeLine(StatefulProcessor):
     """Keeps a home's line of readings in Spark's state store."""
 
+    #: What the line holds of each reading.
+    reading = READING
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.line = handle.getMapState("line", "block long", "readings binary")
         self.index = handle.getValueState("index", "version long, blocks binary")
 
     def load(self, block: int) -> np.ndarray:
-        return np.frombuffer(self.line.getValue((block,))[0], READING)
+        return np.frombuffer(self.line.getValue((block,))[0], self.reading)
 
     def save(self, block: int, readings: np.ndarray) -> None:
         self.line.updateValue((block,), (readings.tobytes(),))
@@ -89,8 +94,9 @@ class HomeLine(StatefulProcessor):
     def add(self, frame: pd.DataFrame) -> tuple[int, np.ndarray, pd.DataFrame]:
         """The number of this change to the line, the new readings, and all whose gap is new."""
         version, packed = self.index.get() if self.index.exists() else (0, b"")
-        rows = np.empty(len(frame), READING)
-        rows["seq"], rows["timeday"] = frame["seq"], frame["timeday"]
+        rows = np.empty(len(frame), self.reading)
+        for name in self.reading.names:
+            rows[name] = frame[name]
         blocks, new, placed = place(rows, np.frombuffer(packed, np.int64), self.load, self.save)
         self.index.update((version + 1, blocks.astype(np.int64).tobytes()))
         return version + 1, new, placed
