@@ -106,14 +106,17 @@ def _cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
 
 
-def merge_runs(runs: DataFrame, decide: Decide) -> DataFrame:
+def merge_runs(runs: DataFrame, decide: Decide, in_order: bool = False) -> DataFrame:
     """Merge the runs of each range and answer each block: (block, answers), in the order of its entries.
 
     ``decide`` gets the hashes, the second values and the number of the run
-    that each entry came from, and returns a small code for each entry.
+    that each entry came from, and returns a small code for each entry.  With
+    ``in_order``, runs are numbered in the order of their blocks.
     """
 
     def merge(table: pa.Table) -> pa.Table:
+        if in_order:
+            table = table.sort_by("block")
         hashes = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
         seconds = None
         if table["seconds"].null_count == 0:
@@ -142,6 +145,14 @@ def in_several_runs(hashes: np.ndarray, _seconds: np.ndarray | None, _run: np.nd
     return out
 
 
+def in_earlier_run(hashes: np.ndarray, _seconds: np.ndarray | None, _run: np.ndarray) -> np.ndarray:
+    """1 for each entry that a run before its own has too; entries are distinct within a run."""
+    order = np.argsort(hashes, kind="stable")
+    out = np.zeros(len(hashes), np.uint8)
+    out[order[1:][hashes[order][1:] == hashes[order][:-1]]] = 1
+    return out
+
+
 def smaller_elsewhere(hashes: np.ndarray, seconds: np.ndarray, _run: np.ndarray) -> np.ndarray:
     """1 for each entry whose hash another run has with a smaller second value."""
     order = np.lexsort((seconds, hashes))

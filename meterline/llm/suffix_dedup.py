@@ -37,10 +37,11 @@ SETTLED, SORT = 1, 2
 class _Block:
     """One block's texts with the grams that stand for their strings of ``length`` bytes."""
 
-    def __init__(self, payload: bytes, text_col: str, length: int):
+    def __init__(self, payload: bytes, text_col: str, length: int, keep_first: bool):
         self.rows = bl.unpack(payload)
         self.text, self.offsets = text_buffer(self.rows.column(text_col))
         self.length = length
+        self.keep_first = keep_first
         self.prefix = PrefixHashes(BYTE_CODES[self.text])
         gram = max(1, length // 2)
         self.chosen = bl.Selected(self.prefix, self.offsets, length, gram)
@@ -67,17 +68,22 @@ class _Block:
     def removed(self, codes: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         settled = (codes[self.entry] & SETTLED) > 0
         at, hashes = self.suffixes(codes)
-        _, entry, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = at[(repeats[entry] > 0) | (count[entry] > 1)]
+        _, first, entry, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        here = count[entry] > 1
+        if self.keep_first:
+            here = np.arange(len(at)) != first[entry]
+            settled |= np.arange(len(self.entry)) != self.example[self.entry]
+        again = at[(repeats[entry] > 0) | here]
         starts = np.concatenate([self.chosen.low[settled], again])
         ends = np.concatenate([self.chosen.high[settled], again]) + self.length
         return covered(len(self.text), starts, ends)
 
 
-def compare_surroundings(grams: np.ndarray, around: np.ndarray, _run: np.ndarray) -> np.ndarray:
-    """SETTLED where the same gram with the same surroundings occurs again; SORT for one example
-    of each surrounding of a gram that has several."""
-    order = np.lexsort((around, grams))
+def compare_surroundings(grams: np.ndarray, around: np.ndarray, _run: np.ndarray, keep_first: bool = False) -> np.ndarray:
+    """SETTLED where the same gram with the same surroundings occurs again; SORT for the first example
+    of each surrounding of a gram that has several.  With ``keep_first``, only occurrences in earlier
+    blocks settle an entry."""
+    order = np.lexsort((around >> np.uint64(1), grams))
     g, a, several = grams[order], around[order] >> np.uint64(1), (around[order] & np.uint64(1)) > 0
     new_gram = np.concatenate([[True], g[1:] != g[:-1]])
     new = new_gram | np.concatenate([[True], a[1:] != a[:-1]])
@@ -86,7 +92,7 @@ def compare_surroundings(grams: np.ndarray, around: np.ndarray, _run: np.ndarray
     of_gram = np.cumsum(new_gram) - 1
     kinds = np.bincount(of_gram, weights=new)
     out = np.zeros(len(g), np.uint8)
-    out[order] = SETTLED * (copies[which] > 1) + SORT * (new & (kinds[of_gram] > 1))
+    out[order] = SETTLED * (~new if keep_first else copies[which] > 1) + SORT * (new & (kinds[of_gram] > 1))
     return out
 
 
@@ -98,7 +104,9 @@ def widen(text: np.ndarray, gone: np.ndarray) -> None:
         gone[:-1] |= inside & gone[1:]
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text_col: str = "text", length: int = LENGTH, characters: bool = False, keep_first: bool = False
+) -> DataFrame:
     """Add ``kept`` (the bytes that stay, binary) and ``removed`` (maximal byte stretches that go).
 
     All rows and columns stay; input columns named ``kept`` or ``removed`` are
@@ -106,12 +114,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     matches never cross texts.  A null or empty text has no bytes; one shorter
     than ``length`` is kept whole.  Repeated rows are copies of each other.
     With ``characters``, a character that loses some bytes goes as a whole, so
-    that ``kept`` is text again.
+    that ``kept`` is text again.  With ``keep_first``, a string stays where it
+    first occurs, in the order in which Spark reads the rows.
     Memory grows with the longest single text, about 60 bytes for each of its bytes.
     """
     packed = bl.pack_blocks(docs, text_col)
     ranges = bl.range_count(packed)
-    read = partial(_Block, text_col=text_col, length=length)
+    read = partial(_Block, text_col=text_col, length=length, keep_first=keep_first)
 
     def grams(row: dict) -> bl.Entries:
         block = read(row["payload"])
@@ -130,9 +139,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                     widen(block.text, gone)
                 yield extended_batch(block.rows, cut_texts(block.text, block.offsets, gone))
 
-    judged = bl.merge_runs(bl.send_runs(packed, grams, ranges), compare_surroundings).checkpoint()
+    compare = partial(compare_surroundings, keep_first=keep_first)
+    judged = bl.merge_runs(bl.send_runs(packed, grams, ranges), compare, in_order=keep_first).checkpoint()
     told = packed.join(judged, "block", "left")
-    repeats = bl.merge_runs(bl.send_runs(told, suffixes, ranges), bl.in_several_runs)
+    again = bl.in_earlier_run if keep_first else bl.in_several_runs
+    repeats = bl.merge_runs(bl.send_runs(told, suffixes, ranges), again, in_order=keep_first)
     told = told.join(repeats.withColumnRenamed("answers", "repeats"), "block", "left")
     return told.mapInArrow(cut, extended_schema(docs.schema, "kept binary, removed array<struct<start:long,end:long>>"))
 

@@ -51,6 +51,21 @@ def test_repeated_strings_are_removed_everywhere(spark, length):
         assert len(got[i].removed) == sum(g and (k == 0 or not gone[k - 1]) for k, g in enumerate(gone))
 
 
+@pytest.mark.parametrize("length", [8, 200])
+def test_first_copy_stays(spark, length):
+    texts = spliced_texts(length + 1, list("abcdé" if length < 100 else "abcdefghij é"), 6 * length)
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), 5).toDF("doc_id long, text string")  # read in this order
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(rows, length=length, keep_first=True).collect()}
+    seen: set[bytes] = set()
+    for i, b in enumerate((t or "").encode() for t in texts):
+        gone = [False] * len(b)
+        for k in range(len(b) - length + 1):
+            if b[k : k + length] in seen:
+                gone[k : k + length] = [True] * length
+            seen.add(b[k : k + length])
+        assert got[i] == bytes(x for x, g in zip(b, gone) if not g)
+
+
 def test_whole_characters_go(spark):
     """The repeated string begins and ends inside characters; both go, and a mark for broken text stays."""
     shared = "".join(f"{i}\u20ac" for i in range(100))
