@@ -57,11 +57,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the byte strings that occur more than once; every copy goes.
+    """Documents without the byte strings that an earlier one holds, or that they hold further up; one copy stays.
 
     All rows stay, those without text as they are.
     """
-    cut = remove_repeats(keyed(docs), characters=True)
+    cut = remove_repeats(keyed(docs), characters=True, keep_first=True)
     left = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return restored(cut, docs, left)
 
