@@ -2,7 +2,7 @@
 
 Payloads are built on the JVM side; executors send them in batches through
 an injected transport, one client per partition, retrying a failed request
-with back-off and failing the task (and so the job, after Spark's own task
+with back-off, during which other requests go on, and failing the task (and so the job, after Spark's own task
 retries) when it keeps failing.  A retried request may arrive twice, so the
 receiving store must treat a repeated point as the same write, which a
 time-series store keyed by (metric, time, tags) does.
@@ -10,16 +10,21 @@ time-series store keyed by (metric, time, tags) does.
 
 from __future__ import annotations
 
+import heapq
 import os
 import time
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
 Transport = Callable[[list[str]], None]
 
+#: Failed requests that a task holds back at most, until they are due again.
+MOST_WAITING = 100
+
 
 class FileTransport:
     """Records each request as one JSON-lines file in a folder.
@@ -29,7 +34,7 @@ class FileTransport:
     """
 
     def __init__(self, folder: str, fail_first: bool = False):
-        self.folder = folder
+        self.folder = folder.removeprefix("file://")
         self.fail_first = fail_first
         self._seen: set[str] = set()
 
@@ -61,27 +66,37 @@ class HttpTransport:
                 raise ConnectionError(f"put failed with status {resp.status}")
 
 
-def send_with_retry(transport: Transport, batch: list[str], retries: int, backoff_s: float) -> None:
-    for attempt in range(retries + 1):
+def send_with_retry(transport: Transport, batches: Iterable[list[str]], retries: int, backoff_s: float) -> None:
+    """Send every batch; while a failed one waits for its next try, others are sent."""
+    waiting: list[tuple[float, int, int, list[str]]] = []  # a heap: when due, the batch's number, failures so far
+
+    def attempt(number: int, failures: int, batch: list[str]) -> None:
         try:
             transport(batch)
-            return
         except Exception:
-            if attempt == retries:
+            if failures == retries:
                 raise
-            time.sleep(backoff_s * (2**attempt))
+            due = time.monotonic() + backoff_s * 2**failures
+            heapq.heappush(waiting, (due, number, failures + 1, batch))
+
+    def attempt_next() -> None:
+        due, *request = heapq.heappop(waiting)
+        time.sleep(max(0.0, due - time.monotonic()))
+        attempt(*request)
+
+    for number, batch in enumerate(batches):
+        while waiting and (len(waiting) == MOST_WAITING or waiting[0][0] <= time.monotonic()):
+            attempt_next()
+        attempt(number, 0, batch)
+    while waiting:
+        attempt_next()
 
 
 def _sender(transport: Transport, batch_size: int, retries: int, backoff_s: float):
     def send_partition(rows: Iterable) -> None:
-        batch: list[str] = []
-        for row in rows:
-            batch.append(row[0])
-            if len(batch) >= batch_size:
-                send_with_retry(transport, batch, retries, backoff_s)
-                batch = []
-        if batch:
-            send_with_retry(transport, batch, retries, backoff_s)
+        payloads = (row[0] for row in rows)
+        batches = iter(lambda: list(islice(payloads, batch_size)), [])
+        send_with_retry(transport, batches, retries, backoff_s)
 
     return send_partition
 

@@ -2,10 +2,13 @@
 
 import json
 import os
+import time
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators.delivery import FileTransport
+from meterline.operators.delivery import FileTransport, send_with_retry
 from meterline.operators.store import latest_points, purge_points, put_payloads
 from meterline.plans.daily import backfill_daily_report, write_daily_report
 from meterline.plans.store import deliver_points, delivered_points, purge_store, write_latest_store
@@ -146,3 +149,31 @@ def test_store_range_read_prunes_partitions(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan
     want = range_pivot(points, REPORT_METRICS, RANGE_START_MS, RANGE_END_MS)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_other_requests_go_on_while_failed_ones_wait():
+    """Each request fails once; their waiting times overlap."""
+    seen = Counter()
+
+    def transport(payloads):
+        seen[payloads[0]] += 1
+        if seen[payloads[0]] == 1:
+            raise ConnectionError("busy")
+
+    started = time.monotonic()
+    send_with_retry(transport, [[str(i)] for i in range(250)], retries=1, backoff_s=0.2)
+    assert set(seen.values()) == {2} and len(seen) == 250
+    assert time.monotonic() - started < 5  # one after another they would wait for 50 s
+
+
+def test_request_that_keeps_failing_fails_the_delivery():
+    seen = Counter()
+
+    def transport(payloads):
+        seen[payloads[0]] += 1
+        if payloads == ["b"]:
+            raise ConnectionError("no route")
+
+    with pytest.raises(ConnectionError, match="no route"):
+        send_with_retry(transport, [["a"], ["b"], ["c"]], retries=2, backoff_s=0.05)
+    assert seen == {"a": 1, "b": 3, "c": 1}
