@@ -60,8 +60,8 @@ def text_message_stream(spark: SparkSession, folder: str, files_per_batch: int |
     )
 
 
-def _per_home(readings: DataFrame, func, schema: str) -> DataFrame:
-    cols = ["home_id", "seq", "timeday", *SENSORS]
+def _per_home(readings: DataFrame, func, schema: str, sensors: list[str] = SENSORS) -> DataFrame:
+    cols = ["home_id", "seq", "timeday", *sensors]
     return (
         readings.select(*cols)
         .groupBy("home_id")
@@ -104,7 +104,7 @@ def daily_delta(readings: DataFrame) -> DataFrame:
 
 def daily_water(readings: DataFrame) -> DataFrame:
     """Admitted water per home-day, once one day past its end."""
-    return _with_day(_per_home(readings, P.water_days, P.WATER_DAYS_SCHEMA)).select("home_id", "day", "sumW1")
+    return _with_day(_per_home(readings, P.water_days, P.WATER_DAYS_SCHEMA, ["w1"])).select("home_id", "day", "sumW1")
 
 
 def residual_join(readings: DataFrame) -> DataFrame:

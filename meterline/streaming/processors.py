@@ -11,6 +11,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
@@ -69,11 +70,23 @@ def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
     return frame.astype({name: _DTYPES[t] for name, t in _fields(schema)})
 
 
-def _begin(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> tuple[int, HomeState, pd.DataFrame]:
-    home = int(key[0])
+#: Rows that are worked on at once; a very busy home may send many more in one micro-batch.
+ROWS_AT_ONCE = 200_000
+
+
+def _begin(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> tuple[int, HomeState, Iterator[pd.DataFrame]]:
+    """The home, its state, and its new readings in ``seq`` order, part by part."""
     st = HomeState.loads(state.get[0] if state.exists else None)
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    return home, st, flags(order_batch(batch, st))
+
+    def parts() -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        order = np.argsort(batch["seq"].to_numpy(), kind="stable")
+        for first in range(0, len(order), ROWS_AT_ONCE):
+            rows = flags(order_batch(batch.iloc[order[first : first + ROWS_AT_ONCE]], st))
+            if not rows.empty:
+                yield rows
+
+    return int(key[0]), st, parts()
 
 
 def _finish(state: GroupState, st: HomeState) -> None:
@@ -82,8 +95,8 @@ def _finish(state: GroupState, st: HomeState) -> None:
 
 def full_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     """Closed days of full readings (one second after the day ends), with deltas."""
-    home, st, rows = _begin(key, pdfs, state)
-    if not rows.empty:
+    home, st, parts = _begin(key, pdfs, state)
+    for rows in parts:
         counted = counted_open(rows, st, "full", FULL_RULE)
         add_full(st, "full", rows[rows["is_full"] & counted])
     closed = close_full_days(st, "full", FULL_RULE)
@@ -94,8 +107,8 @@ def full_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
 
 def water_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     """Closed days of admitted water (one day after the day ends)."""
-    home, st, rows = _begin(key, pdfs, state)
-    if not rows.empty:
+    home, st, parts = _begin(key, pdfs, state)
+    for rows in parts:
         counted = counted_open(rows, st, "water", WATER_RULE)
         add_water(st, "water", rows[rows["admitted"] & counted])
     closed = close_water_days(st, "water", WATER_RULE)
@@ -110,8 +123,8 @@ def residual_water(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     A closed side waits in state for the other; it is evicted once the other
     side has closed that day without a value, since it can no longer match.
     """
-    home, st, rows = _begin(key, pdfs, state)
-    if not rows.empty:
+    home, st, parts = _begin(key, pdfs, state)
+    for rows in parts:
         add_full(st, "full", rows[rows["is_full"] & counted_open(rows, st, "full", FULL_RULE)])
         add_water(st, "water", rows[rows["admitted"] & counted_open(rows, st, "water", WATER_RULE)])
     meter = st.pending.setdefault("meter", {})
@@ -145,8 +158,8 @@ def report_days(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     Any row of the home moves its clock; full rows feed the sensor figures
     and admitted rows the water sum, both only while their day is open.
     """
-    home, st, rows = _begin(key, pdfs, state)
-    if not rows.empty:
+    home, st, parts = _begin(key, pdfs, state)
+    for rows in parts:
         counted = counted_open(rows, st, "report", REPORT_RULE)
         add_full(st, "report", rows[rows["is_full"] & counted])
         add_water(st, "report", rows[rows["admitted"] & counted])

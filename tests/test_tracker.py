@@ -5,6 +5,8 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterline.schema import SENSORS
+from meterline.streaming import processors
 from meterline.streaming.routing import BLOCK_BITS, READING, place
 from meterline.streaming.tracker import HomeState, order_batch
 
@@ -80,3 +82,27 @@ def test_state_of_day_closing_streams_does_not_grow():
         assert len(order_batch(rows, state)) == (120 if batch == 0 else 100)  # the first twenty are copies
         sizes.append(len(state.dumps()))
     assert max(sizes) - min(sizes) < 10
+
+
+def test_busy_home_is_worked_on_in_parts(monkeypatch):
+    """A large micro-batch, its rows in no order, gives the same days as one taken whole."""
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.value = value
+
+    r = np.random.default_rng(4)
+    rows = pd.DataFrame({"home_id": 7, "seq": np.arange(3000) // 2 * 2, "timeday": np.arange(3000) // 2 * 900})
+    rows = rows.assign(**{c: rows["seq"] % 9 for c in SENSORS}).iloc[r.permutation(3000)]
+    sizes, found = [], []
+    order = processors.order_batch
+    monkeypatch.setattr(processors, "order_batch", lambda part, st: sizes.append(len(part)) or order(part, st))
+    for at_once in (10_000, 101):
+        monkeypatch.setattr(processors, "ROWS_AT_ONCE", at_once)
+        state = State()
+        days = pd.concat(processors.report_days((7,), iter([rows[:1000], rows[1000:]]), state))
+        found.append((days.to_csv(), state.value))
+    assert found[0] == found[1] and len(days) > 10
+    assert sizes[0] == 3000 and max(sizes[1:]) == 101
