@@ -8,6 +8,7 @@ each cut into ranges.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.rows import with_text_results
-from meterline.llm.samples import fold, labelled_features
-from meterline.llm.textcodes import ALL_BYTES, WHITE_SPACE, Words
+from meterline.llm.samples import fold
+from meterline.llm.textcodes import ALL_BYTES, WHITE_SPACE, Words, small_batches
+from meterline.session import scratch_path
 from meterline.sources.tables import read_table
 
-#: Texts of each label to learn from, and preference pairs among them.
-TEXTS_PER_LABEL, PAIRS = 4000, 30_000
 RANGES, RIDGE = 12, 1.0
+#: What all preference pairs together weigh against the ridge.
+PAIRS_WEIGHT = 30_000
+#: Strengths are counted up to this size, in steps of 1 / STEPS to learn and 1 / FINE_STEPS for the threshold.
+LIMIT, STEPS, FINE_STEPS = 20, 8, 1000
+MOST_ROUNDS, CLOSE_ENOUGH = 20, 0.01
+HALF_FLOATS = 1 << 16
+#: Tasks that read the measures, which are small.
+MOST_PARTS = 64
 #: The score at which a text counts as good.
 PASS_SCORE = 0.3
 
@@ -78,39 +86,117 @@ class Ranking:
     def strengths(self, measures: np.ndarray) -> np.ndarray:
         return self.ranges(measures) @ self.weights
 
+    def places(self, measures: np.ndarray, steps: int) -> np.ndarray:
+        """Strengths as whole numbers from 0, ``steps`` to 1."""
+        return np.rint((np.clip(self.strengths(measures), -LIMIT, LIMIT) + LIMIT) * steps).astype(np.int64)
+
     def scores(self, measures: np.ndarray) -> np.ndarray:
         """Between 0 and 1, and PASS_SCORE at the threshold."""
         past = self.strengths(measures) - self.threshold + np.log(PASS_SCORE / (1 - PASS_SCORE))
         return 1 / (1 + np.exp(-np.clip(past, -50, 50)))
 
 
-def fit_ranking(measures: np.ndarray, good: np.ndarray, good_share: float) -> Ranking:
-    """Learn from random pairs of a good and a poor text by logistic loss on the difference.
+def labelled_measures(training: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, x)``: the packed measures of every labelled text.  Only these are shuffled, never texts."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            packed = pa.array([x.tobytes() for x in style(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "x"])
+
+    rows = training.select("doc_id", "text")
+    measured = rows.mapInArrow(compute, f"doc_id {dict(rows.dtypes)['doc_id']}, x binary")
+    chosen = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna().distinct()
+    path = scratch_path(training.sparkSession, "text-measures")  # read in every round, so worked out once
+    measured.join(chosen, "doc_id").select("label", "x").write.parquet(path)
+    return training.sparkSession.read.parquet(path).coalesce(MOST_PARTS)
+
+
+def summed(rows: DataFrame, add: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | int:
+    """The sum of ``add(measures, good)`` over all rows; each task sends one array."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                measures = np.frombuffer(b"".join(batch.column("x").to_pylist()), np.float32).reshape(batch.num_rows, -1)
+                found = add(measures, batch.column("label").to_numpy() == 1)
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
+
+    return sum(np.frombuffer(r.total, np.float64) for r in rows.mapInArrow(compute, "total binary").collect())
+
+
+def range_bounds(rows: DataFrame, width: int) -> np.ndarray:
+    """Bounds that cut all texts into RANGES equal parts by each measure, to the precision of a half float."""
+
+    def count(measures: np.ndarray, good: np.ndarray) -> np.ndarray:
+        codes = np.minimum(measures, 65_000).astype(np.float16).view(np.uint16)  # in order, as no measure is negative
+        return np.stack([np.bincount(codes[:, k], minlength=HALF_FLOATS) for k in range(width)]).astype(np.float64).ravel()
 
-    The threshold is the quantile of scores that leaves ``good_share`` of all
-    texts above it.  Without texts of both kinds every text scores alike.
+    upto = np.cumsum(np.reshape(summed(rows, count), (width, HALF_FLOATS)), axis=1)
+    cuts = np.arange(1, RANGES) / RANGES
+    codes = np.stack([np.searchsorted(x, cuts * x[-1]) for x in upto])
+    return codes.astype(np.uint16).view(np.float16).astype(np.float32)
+
+
+def strength_counts(rows: DataFrame, model: Ranking, steps: int) -> np.ndarray:
+    """How many poor and good texts have each strength, in ``steps`` to 1 from -LIMIT to LIMIT."""
+    size = 2 * LIMIT * steps + 1
+
+    def count(measures: np.ndarray, good: np.ndarray) -> np.ndarray:
+        return np.bincount(model.places(measures, steps) + size * good, minlength=2 * size).astype(np.float64)
+
+    return summed(rows, count).reshape(2, size)
+
+
+def improved(rows: DataFrame, model: Ranking) -> np.ndarray:
+    """Weights after one step of Newton's method on the loss over all pairs of a good and a poor text.
+
+    A text's share in the slope and the curve depends only on its strength and on how
+    many texts of the other kind have each strength, so no pairs are formed.
+    """
+    poor, good = strength_counts(rows, model, STEPS)
+    n, size = len(model.weights), len(good)
+    strength = np.arange(size) / STEPS - LIMIT
+    lose = 1 / (1 + np.exp(np.clip(strength[:, None] - strength[None], -50, 50)))  # a good text, by row, against a poor one
+    bend = lose * (1 - lose)
+    slopes, curves = np.stack([-(good @ lose), lose @ poor]), np.stack([good @ bend, bend @ poor])
+
+    def add(measures: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+        x, place, kind = model.ranges(measures), model.places(measures, STEPS), is_good.astype(int)
+        by_strength = np.zeros((2 * size, n))
+        np.add.at(by_strength, place + size * kind, x)
+        return np.concatenate([slopes[kind, place] @ x, ((x * curves[kind, place][:, None]).T @ x).ravel(), by_strength.ravel()])
+
+    slope, curve, by_strength = np.split(summed(rows, add), [n, n + n * n])
+    of_poor, of_good = by_strength.reshape(2, size, n)
+    across = of_good.T @ bend @ of_poor
+    weight = PAIRS_WEIGHT / (good.sum() * poor.sum())
+    curve = weight * (curve.reshape(n, n) - across - across.T) + RIDGE * np.eye(n)
+    return model.weights + np.linalg.solve(curve, weight * slope - RIDGE * model.weights)
+
+
+def fit_ranking(rows: DataFrame) -> Ranking:
+    """Learn from every pair of a good and a poor text by logistic loss on the difference.
+
+    The threshold is the quantile of strengths that leaves as many texts above it as
+    are good.  Without texts of both kinds every text scores alike.
     """
-    cuts = np.linspace(0, 1, RANGES + 1)[1:-1]
-    bounds = np.quantile(measures, cuts, axis=0).T if len(measures) else np.zeros((measures.shape[1], len(cuts)))
-    model = Ranking(bounds, np.zeros(measures.shape[1] * RANGES))
-    best, poor = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(poor):
+    width = style(pa.array([""])).shape[1]
+    model = Ranking(np.zeros((width, RANGES - 1), np.float32), np.zeros(width * RANGES))
+    kinds = {r.good: r["count"] for r in rows.groupBy((F.col("label") == 1).alias("good")).count().collect()}
+    if len(kinds) < 2:
         return model
-    rng = np.random.default_rng(3)
-    x = model.ranges(measures)
-    pairs = x[rng.choice(best, PAIRS)] - x[rng.choice(poor, PAIRS)]
-    w = model.weights
-    for _ in range(20):
-        lose = 1 / (1 + np.exp(np.clip(pairs @ w, -50, 50)))
-        slope = pairs.T @ lose - RIDGE * w
-        curve = (pairs * (lose * (1 - lose))[:, None]).T @ pairs + RIDGE * np.eye(len(w))
-        w = w + np.linalg.solve(curve, slope)
-    model.weights = w
-    strengths = x @ w
-    share = np.where(good, good_share / len(best), (1 - good_share) / len(poor))
-    order = np.argsort(strengths)
-    k = int(np.searchsorted(np.cumsum(share[order]), 1 - good_share))
-    model.threshold = float(strengths[order][max(0, k - 1) : k + 2].mean())
+    model.bounds = range_bounds(rows, width)
+    for _ in range(MOST_ROUNDS):
+        before, model.weights = model.weights, improved(rows, model)
+        if np.abs(model.weights - before).max() < CLOSE_ENOUGH:
+            break
+    upto = np.cumsum(strength_counts(rows, model, FINE_STEPS).sum(axis=0))
+    near = np.clip(kinds[False] + np.arange(3), 1, upto[-1])  # the last text below, and two above
+    model.threshold = float(np.searchsorted(upto, near).mean() / FINE_STEPS - LIMIT)
     return model
 
 
@@ -118,14 +204,10 @@ def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, text_
     """Add ``score`` (0 to 1) and ``predicted`` (1 from PASS_SCORE on) to the rows of ``docs``.
 
     ``training`` has doc_id and text, ``labels`` doc_id and label (1 good, 0
-    poor; null doesn't count).  A null text is scored as an empty one.  Input
-    columns named as the results are replaced.
+    poor; null doesn't count); all of them are learned from.  A null text is
+    scored as an empty one.  Input columns named as the results are replaced.
     """
-    found, good = labelled_features(training, labels, TEXTS_PER_LABEL, lambda column: [x.tobytes() for x in style(column)])
-    width = style(pa.array([""])).shape[1]
-    measures = np.frombuffer(b"".join(found), np.float32).reshape(-1, width)
-    share = labels.agg(F.avg("label")).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast(fit_ranking(measures, good == 1, share or 0.0))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_ranking(labelled_measures(training, labels)))
 
     def results(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         scores = shared.value.scores(style(batch.column(text_col)))

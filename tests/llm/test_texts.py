@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -98,3 +99,19 @@ def test_classifiers_take_odd_texts_and_no_labels(spark):
 
 def test_quality_measures_of_empty_text():
     assert (quality.style(pa.array([None, ""], pa.string())) == 0).all()
+
+
+def test_ranking_learns_from_every_pair(spark):
+    """At the weights found, the loss over all pairs of a good and a poor text is flat."""
+    r = np.random.default_rng(5)
+    good = np.arange(400) % 4 > 0
+    measures = r.random((400, quality.style(pa.array([""])).shape[1])).astype(np.float32)
+    measures[:, 0] += good * r.random(400)
+    rows = [(int(g), bytearray(x.tobytes())) for g, x in zip(good, measures, strict=True)]
+    model = quality.fit_ranking(spark.createDataFrame(rows, "label int, x binary"))
+    x, strength = model.ranges(measures), model.strengths(measures)
+    lose = 1 / (1 + np.exp(strength[good][:, None] - strength[~good][None]))
+    pull = lose.sum(axis=1) @ x[good] - lose.sum(axis=0) @ x[~good]
+    slope = quality.PAIRS_WEIGHT / lose.size * pull - quality.RIDGE * model.weights
+    assert np.abs(slope).max() < 0.002 * quality.PAIRS_WEIGHT
+    assert abs((model.scores(measures) >= quality.PASS_SCORE).sum() - good.sum()) <= 2
