@@ -12,6 +12,7 @@ from meterline.operators.delivery import FileTransport, send_with_retry
 from meterline.operators.store import latest_points, purge_points, put_payloads
 from meterline.plans.daily import backfill_daily_report, write_daily_report
 from meterline.plans.store import deliver_points, delivered_points, purge_store, write_latest_store
+from meterline.session import checkpoint_root
 
 POINTS = "home_id long, metric string, timestamp long, value double, seq long"
 
@@ -177,3 +178,14 @@ def test_request_that_keeps_failing_fails_the_delivery():
     with pytest.raises(ConnectionError, match="no route"):
         send_with_retry(transport, [["a"], ["b"], ["c"]], retries=2, backoff_s=0.05)
     assert seen == {"a": 1, "b": 3, "c": 1}
+
+
+def test_purge_frees_its_staged_rows(spark, scratch):
+    rows = [(1, "th1", 1_704_067_200_000 + i, float(i), i) for i in range(4)]
+    write_latest_store(spark.createDataFrame(rows, "home_id long, metric string, timestamp long, value double, seq long"), f"{scratch}/store")
+    requests = spark.createDataFrame([(1, "th1", 1, rows[2][2])], "request_id long, metric string, home_id long, start_ms long")
+    root = checkpoint_root(spark).removeprefix("file://")
+    before = set(os.listdir(root))
+    assert purge_store(spark, f"{scratch}/store", requests).first().n_deleted == 2
+    assert spark.read.parquet(f"{scratch}/store").count() == 2
+    assert set(os.listdir(root)) == before
