@@ -52,7 +52,8 @@ def test_stages_keep_columns_and_characters(spark, data_root):
         assert all(tuple(r)[3:] == rows[i][3:] for i, r in found.items())
         assert set(found) == ({0, 2, 3, 4} if name == "near_duplicates" else set(range(6)))
         if name == "repeated_strings":
-            assert found[0].text.startswith("\ufffd first") and found[0].text.endswith("\ufffd end") and len(found[0].text) < 40
+            assert found[0].text == texts[0]
+            assert found[1].text.startswith("second") and found[1].text.endswith("ü") and len(found[1].text) < 40
         assert stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0
 
 
