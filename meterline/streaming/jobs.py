@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterline.operators.rollup import full_day_aggs
 from meterline.schema import READING_SCHEMA, SECONDS_PER_DAY, SENSORS
-from meterline.sources.readings import is_full
+from meterline.sources.readings import filled_readings, is_full
 from meterline.streaming import processors as P
 from meterline.streaming import routing
 
@@ -61,9 +61,9 @@ def text_message_stream(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def _per_home(readings: DataFrame, func, schema: str, sensors: list[str] = SENSORS) -> DataFrame:
-    cols = ["home_id", "seq", "timeday", *sensors]
+    """Run a day-closing function per home.  An absent sensor counts as 0; filled in here, its column stays small in pandas."""
     return (
-        readings.select(*cols)
+        filled_readings(readings.select("home_id", "seq", "timeday", *sensors))
         .groupBy("home_id")
         .applyInPandasWithState(func, schema, P.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )

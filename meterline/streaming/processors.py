@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -71,7 +72,24 @@ def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
 
 
 #: Rows that are worked on at once; a very busy home may send many more in one micro-batch.
-ROWS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 50_000
+#: Frames that are joined at once as they come in; Spark sends frames of 10,000 rows by default.
+FRAMES_AT_ONCE = 32
+
+
+def _gathered(pdfs: Iterator[pd.DataFrame], st: HomeState) -> dict[str, np.ndarray]:
+    """A micro-batch's readings of a home, each column in one array.
+
+    Copies of readings from earlier micro-batches are left out as they come in.
+    Small frames are joined early and columns one by one, so that no second copy of
+    all rows is held.
+    """
+    pieces: dict[str, list[np.ndarray]] = {}
+    for some in batched(pdfs, FRAMES_AT_ONCE):
+        new = pd.concat([pdf if st.last_seq is None else pdf[pdf["seq"] > st.last_seq] for pdf in some], ignore_index=True)
+        for name in new.columns.drop("home_id"):
+            pieces.setdefault(name, []).append(new[name].to_numpy(copy=True))
+    return {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
 
 
 def _begin(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> tuple[int, HomeState, Iterator[pd.DataFrame]]:
@@ -79,10 +97,11 @@ def _begin(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> tuple[int, H
     st = HomeState.loads(state.get[0] if state.exists else None)
 
     def parts() -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        order = np.argsort(batch["seq"].to_numpy(), kind="stable")
+        batch = _gathered(pdfs, st)
+        order = np.argsort(batch["seq"], kind="stable")
         for first in range(0, len(order), ROWS_AT_ONCE):
-            rows = flags(order_batch(batch.iloc[order[first : first + ROWS_AT_ONCE]], st))
+            part = order[first : first + ROWS_AT_ONCE]
+            rows = flags(order_batch(pd.DataFrame({name: values[part] for name, values in batch.items()}), st))
             if not rows.empty:
                 yield rows
 

@@ -1,5 +1,7 @@
 """The per-home line of readings against a brute-force replay, without Spark."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
@@ -106,3 +108,14 @@ def test_busy_home_is_worked_on_in_parts(monkeypatch):
         found.append((days.to_csv(), state.value))
     assert found[0] == found[1] and len(days) > 10
     assert sizes[0] == 3000 and max(sizes[1:]) == 101
+
+
+def test_busy_home_is_held_about_once():
+    """Made-up readings of one home in many frames; what is held besides stays small."""
+    frames = [pd.DataFrame({"home_id": 7, "seq": np.arange(k, 1_000_000, 100), **{c: np.float64(k) for c in SENSORS}}) for k in range(100)]
+    size = sum(frame.memory_usage(index=False).sum() for frame in frames)
+    tracemalloc.start()
+    rows = processors._gathered((frame.copy() for frame in frames), HomeState())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows["seq"]) == 1_000_000 and most < 1.7 * size
