@@ -55,7 +55,7 @@ class HomeStatus(HomeLine):
         newest = self.newest.get() if self.newest.exists() else None
         for frame in rows:
             frame = frame.assign(water=np.rint(frame["w1"].fillna(0) * WATER_UNIT).astype(np.int64))
-            _, new, placed = self.add(frame)
+            _, new, placed = self.add(self.packed(frame))
             full = frame[frame["seq"].isin(new["seq"]) & (frame["th1"] > 0)].drop_duplicates("seq").fillna(0)
             days = pd.concat([days, full_figures(full), water_changes(placed)])
             days = days.groupby("day", as_index=False).agg(DAY_FIGURES).astype(np.int64)

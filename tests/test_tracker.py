@@ -110,6 +110,21 @@ def test_busy_home_is_worked_on_in_parts(monkeypatch):
     assert sizes[0] == 3000 and max(sizes[1:]) == 101
 
 
+def test_readings_far_apart_in_number_share_blocks():
+    """Sequence numbers with large holes, as real senders have them; in order, then some late ones."""
+    store, saved = Store(), []
+    save = store.held.__setitem__
+    store.held = type("Held", (dict,), {"__setitem__": lambda self, k, v: (saved.append(len(v)), dict.__setitem__(self, k, v))[0]})()
+    rows = [(i * 20_000_000, 900 * i) for i in range(20_000)]
+    store.add(rows[::2])
+    assert len(saved) < 20 and max(saved) <= 1 << BLOCK_BITS
+    store.add(rows[1001:1201:2])
+    assert len(store.touched) <= 3
+    store.add(rows)
+    assert max(len(block) for block in store.held.values()) <= 1 << BLOCK_BITS
+    assert sum(len(block) for block in store.held.values()) == len(rows)
+
+
 def test_busy_home_is_held_about_once():
     """Made-up readings of one home in many frames; what is held besides stays small."""
     frames = [pd.DataFrame({"home_id": 7, "seq": np.arange(k, 1_000_000, 100), **{c: np.float64(k) for c in SENSORS}}) for k in range(100)]
