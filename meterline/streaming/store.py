@@ -28,7 +28,7 @@ from meterline.sources.messages import classify_messages, decode_messages, rejec
 from meterline.plans.ingest import MESSAGE_DECODE_BATCH_SQL
 from meterline.plans.publish import METRIC_POINTS_PUBLISH_SQL
 from meterline.plans.store import STORE_PURGE_METRICS_SQL
-from meterline.sources.tables import path_exists
+from meterline.sources.tables import clustered, path_exists
 from meterline.streaming.jobs import STREAM_DAILY_REPORT_SQL
 from meterline.streaming.live import publish_batch
 from meterline.streaming.routing import first_copies
@@ -51,11 +51,13 @@ def ingest_messages(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_messages(batch).withColumn("date", utc_day())
+        decoded = decode_messages(batch).withColumn("date", utc_day()).persist()
         dates = [r.date for r in decoded.select("date").distinct().collect()]
         existing = _existing_keys(spark, readings_out, dates) if dates else None
         fresh = decoded if existing is None else decoded.join(existing, ["date", "home_id", "seq"], "left_anti")
-        fresh.write.mode("append").partitionBy("date").parquet(readings_out)
+        # Each date's readings go to few files, which the next micro-batches read again.
+        clustered(fresh, "date", "home_id", "seq").write.mode("append").partitionBy("date").parquet(readings_out)
+        decoded.unpersist()
         rejected_messages(batch).write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

@@ -222,3 +222,15 @@ def test_report_and_water_hold_for_other_batch_cuts(spark, data_root, tmp_path,
         out = str(tmp_path / name)
         S.run_append(job(S.reading_stream(spark, folder, 1)), out, str(tmp_path / f"ck-{name}")).awaitTermination()
         assert_same_rows(spark.read.parquet(out).collect(), duck(tables).execute(sql).fetchall())
+
+
+def test_ingest_writes_few_files_per_date(spark, tmp_path):
+    """Made-up messages of sixty days in one micro-batch; the next one reads those files again."""
+    body = """concat('{"timeday":"', 1700000000 + id % 60 * 86400, '","th1":18}') AS body"""
+    messages = spark.range(6000).selectExpr("id AS msg_id", "id % 7 AS home_id", "id AS seq", "timestamp_seconds(id) AS received_at", "false AS redelivered", body)
+    messages.write.parquet(str(tmp_path / "landing"))
+    out = str(tmp_path / "readings")
+    stream = S.message_stream(spark, str(tmp_path / "landing"))
+    ST.ingest_messages(stream, out, str(tmp_path / "quarantine"), str(tmp_path / "ck")).awaitTermination()
+    readings = spark.read.parquet(out)
+    assert readings.count() == 6000 and len(readings.inputFiles()) < 2 * 60
