@@ -231,6 +231,10 @@ def test_ingest_writes_few_files_per_date(spark, tmp_path):
     messages.write.parquet(str(tmp_path / "landing"))
     out = str(tmp_path / "readings")
     stream = S.message_stream(spark, str(tmp_path / "landing"))
-    ST.ingest_messages(stream, out, str(tmp_path / "quarantine"), str(tmp_path / "ck")).awaitTermination()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with a large micro-batch
+    try:
+        ST.ingest_messages(stream, out, str(tmp_path / "quarantine"), str(tmp_path / "ck")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     readings = spark.read.parquet(out)
     assert readings.count() == 6000 and len(readings.inputFiles()) < 2 * 60
