@@ -51,18 +51,22 @@ def is_json_object(body: str | Column) -> Column:
 
 
 def with_parsed_body(rows: DataFrame, body: Column) -> DataFrame:
-    """Add ``_p``, the fields of a JSON object as text; null if the body is no such object.
+    """Add ``_p``, the fields of a JSON object as text and ``numbers``, its sensors as doubles; null if the body is no such object.
 
     Later steps refer to ``_p`` many times.  Spark would copy the parser into
-    each place, so the parse stands in a generator, which runs once a row.
+    each place, so the parse stands in a generator, which runs once a row.  So
+    does reading the sensors' text as numbers.
     """
     fields = F.when(is_json_object(body), F.from_json(body, BODY_SCHEMA))
-    return rows.select("*", F.explode(F.array(fields)).alias("_p"))
+    parsed = rows.select("*", F.explode(F.array(fields)).alias("_text"))
+    numbers = F.struct(*[F.col(f"_text.{s}").try_cast("double").alias(s) for s in SENSORS])
+    both = F.when(F.col("_text").isNotNull(), F.struct("_text.*", numbers.alias("numbers")))
+    return parsed.select(*rows.columns, F.explode(F.array(both)).alias("_p"))
 
 
 def sensor_value(parsed: str, sensor: str) -> Column:
     """A sensor's number in its column's type; null if absent or if it doesn't fit."""
-    v = F.col(f"{parsed}.{sensor}").try_cast("double")
+    v = F.col(f"{parsed}.numbers.{sensor}")
     return F.when(F.abs(v) < float("inf"), v.try_cast(SENSOR_TYPES[sensor]))
 
 

@@ -24,7 +24,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import utc_date_of_ms
@@ -106,11 +106,11 @@ def with_writes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     First each reading's own writes resolve to its latest micro-batch; then,
     among readings that share a time, the one with the largest seq is shown.
+    Both steps need a point's rows in one place, so rows are dealt out once.
     """
-    both = old.drop("shown").withColumn("batch_id", F.lit(-1).cast("long")).unionByName(new)
+    both = old.drop("shown").withColumn("batch_id", F.lit(-1).cast("long")).unionByName(new).repartition("date", *POINT)
     latest = both.groupBy("date", *POINT, "seq").agg(F.max_by("value", "batch_id").alias("value")).where("value IS NOT NULL")
-    last = latest.groupBy("date", *POINT).agg(F.max("seq").alias("_last"))
-    return latest.join(last, ["date", *POINT]).withColumn("shown", F.col("seq") == F.col("_last")).drop("_last")
+    return latest.withColumn("shown", F.col("seq") == F.max("seq").over(Window.partitionBy("date", *POINT)))
 
 
 def replace_dates(

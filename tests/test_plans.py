@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.plans import daily, fleet, ingest, late, publish, raw, store
+from meterline.streaming import upkeep
 
 JOBS = {
     "daily_report": daily.daily_report_job,
@@ -72,6 +73,17 @@ def test_each_body_is_parsed_once(spark, data_root, job):
     assert _plan(job(spark, f"{data_root}/sf0.001")).count("from_json") == 1
 
 
+def test_each_sensor_is_read_as_a_number_once(spark, data_root):
+    plan = _plan(ingest.message_decode_batch_job(spark, f"{data_root}/sf0.001"))
+    assert plan.count(".th1 as double") == 1
+
+
+def test_compaction_deals_points_out_once(spark):
+    new = spark.createDataFrame([], f"{upkeep.WRITES}, batch_id bigint, date date")
+    old = spark.createDataFrame([], f"{upkeep.WRITES}, shown boolean, date date")
+    assert _plan(upkeep.with_writes(old, new)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("job", [publish.metric_points_publish_job, daily.watermark_drop_w1_job])
 def test_gap_scan_runs_once(spark, data_root, job):
     """The plan that ran reads the readings for the scan and for its summary of blocks."""
